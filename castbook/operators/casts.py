@@ -26,7 +26,7 @@ def _named_counts(credits: DataFrame, keys: list[str]) -> DataFrame:
     return count_by(named, *keys, "display_name", name="n")
 
 
-def _expand_sorted(pairs: Column) -> Column:
+def expand_sorted_names(pairs: Column) -> Column:
     """array<struct<display_name, n>> -> the names sorted, each repeated n times."""
     ordered = F.sort_array(pairs)
     return F.flatten(F.transform(ordered, lambda p: F.array_repeat(p["display_name"], p["n"].cast("int"))))
@@ -43,7 +43,7 @@ def cast_lists(credits: DataFrame, keys: tuple[str, ...] = ("title",)) -> DataFr
         F.col("display_name").isNotNull(), F.struct("display_name", F.col("n"))
     )
     grouped = counted.groupBy(*keys).agg(F.collect_list(entry).alias("_pairs"))
-    return grouped.select(*keys, _expand_sorted(F.col("_pairs")).alias("actors"))
+    return grouped.select(*keys, expand_sorted_names(F.col("_pairs")).alias("actors"))
 
 
 def cast_by_title_year(credits: DataFrame) -> DataFrame:

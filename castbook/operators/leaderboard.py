@@ -115,3 +115,8 @@ SELECT CAST(sum(credit_count) AS BIGINT) AS credit_count, actor FROM (
   SELECT actor, credit_count FROM saved_counts
   UNION ALL SELECT actor, 1 AS credit_count FROM credits)
 GROUP BY actor ORDER BY credit_count DESC, actor"""
+
+STREAMING_TOP_ACTORS_SQL = PARSED_CREDITS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY credit_count DESC, actor) AS INTEGER) AS rank, credit_count, actor
+FROM (SELECT actor, count(*) AS credit_count FROM credits GROUP BY actor)
+ORDER BY rank LIMIT 100"""

@@ -16,6 +16,7 @@ from castbook.operators import approx, casts, credits, graph, impute, leaderboar
 from castbook.plans import reports
 from castbook.sources import feed, landed, saved_counts
 from castbook.sources.shared import new_output_dir
+from castbook.streaming import incremental
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -334,3 +335,34 @@ def co_star_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def impute_invalid_years(spark: SparkSession, tables_dir: str) -> DataFrame:
     return impute.impute_years(_credits(spark, tables_dir))
+
+
+# -------------------------------------------------------------- incremental
+
+
+def actor_counts_upsert(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Per-actor counts stored at ``root`` and merged with each landing day.
+
+    Without ``root`` the store starts empty in a fresh shared folder; with an
+    existing ``root`` the job resumes after its last committed day.
+    """
+    root = root or new_output_dir(spark, "actor-counts")
+    return incremental.actor_counts_upsert(spark, _lines(spark, tables_dir), root)
+
+
+def cast_lists_upsert(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Cast lists per title stored at ``root`` and merged with each landing day."""
+    root = root or new_output_dir(spark, "cast-lists")
+    return incremental.cast_lists_upsert(spark, _lines(spark, tables_dir), root)
+
+
+def restartable_actor_counts(spark: SparkSession, tables_dir: str, root: str | None = None,
+                             max_batches: int | None = None) -> DataFrame:
+    """Per-actor counting in landing batches with durable progress.
+
+    Call again with the same ``root`` after a stop (or with ``max_batches``
+    to stop on purpose): committed batches are skipped, applied lines are
+    never counted again, and the final table equals the one-shot count.
+    """
+    root = root or new_output_dir(spark, "restartable-actor-counts")
+    return incremental.actor_counts_upsert(spark, _lines(spark, tables_dir), root, max_batches)
