@@ -3,8 +3,9 @@
 A credit line is ``actor<TAB>title<TAB>year``. Tabs at the very end of a line
 do not make fields, so ``a<TAB>b<TAB>1<TAB><TAB>`` has three fields while
 ``a<TAB>b<TAB>`` has two. Every other tab separates fields, empty ones
-included. Spark's ``split`` keeps trailing empty fields, so they are cut off
-with a regular expression first.
+included. Spark's ``split`` keeps trailing empty fields, so the tabs at the
+end are trimmed first (``rtrim`` with a tab, cheaper than a regular expression
+on every line).
 """
 
 from __future__ import annotations
@@ -14,14 +15,10 @@ from pyspark.sql import functions as F
 
 from castbook.functions.util import as_column
 
-# One or more tabs at the absolute end of the string (\z, not $, which would
-# also match before a final line break).
-TRAILING_TABS = r"\t+\z"
-
 
 def strip_trailing_tabs(line: Column | str) -> Column:
     """The line without the tabs at its end."""
-    return F.regexp_replace(as_column(line), TRAILING_TABS, "")
+    return F.rtrim(as_column(line), F.lit("\t"))
 
 
 def tab_fields(line: Column | str) -> Column:

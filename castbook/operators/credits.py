@@ -126,9 +126,15 @@ def repeated_credits(credits: DataFrame) -> DataFrame:
 
 
 def unnamed_credits(credits: DataFrame) -> DataFrame:
-    """Actor strings that give no display name, with their credit counts."""
+    """Actor strings that give no display name, with their credit counts.
+
+    The name test refers to the count as well, so Spark evaluates it once per
+    distinct actor after counting instead of pushing it below the
+    aggregation onto every credit line.
+    """
     counts = credits_per_actor(credits)
-    return counts.where(display_name("actor").isNull())
+    unnamed = F.when(display_name("actor").isNull(), F.col("credit_count") > 0).otherwise(F.lit(False))
+    return counts.where(unnamed)
 
 
 def display_name_variants(credits: DataFrame) -> DataFrame:
@@ -139,11 +145,14 @@ def display_name_variants(credits: DataFrame) -> DataFrame:
     distinct spellings of one name.
     """
     per_actor = credits_per_actor(credits).withColumn("display_name", display_name("actor"))
-    grouped = per_actor.where(F.col("display_name").isNotNull()).groupBy("display_name").agg(
+    grouped = per_actor.groupBy("display_name").agg(
         F.sort_array(F.collect_list("actor")).alias("spellings"),
         F.sum("credit_count").cast("bigint").alias("credit_count"),
     )
-    return grouped.where(F.size("spellings") >= 2)
+    # One condition on the key and the aggregate: it cannot be pushed below
+    # the aggregations, so display names are computed once per actor.
+    named_twice = F.when(F.col("display_name").isNotNull(), F.size("spellings") >= 2).otherwise(F.lit(False))
+    return grouped.where(named_twice)
 
 
 def titles_per_actor(credits: DataFrame) -> DataFrame:

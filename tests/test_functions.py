@@ -68,3 +68,29 @@ def test_tab_fields(spark, line, fields):
     ).first()
     assert row.f == fields
     assert row.n == len(fields)
+
+
+def regex_display_name(actor):
+    """The display-name rule written with regular expressions, row by row."""
+    import re
+
+    if actor is None:
+        return None
+    rest = re.sub(r"[ \t\n\x0b\f\r]*,[ \t\n\x0b\f\r,]*\Z", "", actor, count=1)
+    parts = re.split(r"[ \t\n\x0b\f\r]*,[ \t\n\x0b\f\r]*", rest)
+    while len(parts) > 1 and parts[-1] == "":
+        parts.pop()
+    return parts[1] + " " + parts[0] if len(parts) == 2 else None
+
+
+def test_display_name_matches_regex_rule(spark):
+    import random
+
+    rng = random.Random(7)
+    alphabet = ["a", "B", " ", ",", "\t", "é", " ", "\r"]
+    names = {"".join(rng.choice(alphabet) for _ in range(rng.randint(0, 7))) for _ in range(4000)}
+    names |= {a for a, _ in NAMES if a is not None}
+    df = spark.createDataFrame([(n,) for n in sorted(names)], "actor string")
+    got = {r.actor: r.d for r in df.select("actor", display_name("actor").alias("d")).collect()}
+    wrong = {n: (got[n], regex_display_name(n)) for n in names if got[n] != regex_display_name(n)}
+    assert not wrong
