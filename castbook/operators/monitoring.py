@@ -29,6 +29,22 @@ def ingest_quality_by_file(classified: DataFrame) -> DataFrame:
     )
 
 
+def suspect_files(classified: DataFrame, share: float = 0.5) -> DataFrame:
+    """Files whose kept lines mostly have invalid years: likely not credit files.
+
+    A file of another shape (a roster of ``name<TAB>age<TAB>grade``, a
+    spreadsheet export) passes the three-field check and then fails the year
+    report line by line. Columns: file_name, kept_count, bad_year_count and
+    bad_year_share, for files with ``bad_year_share >= share``.
+    """
+    per_file = classified.where(F.col("kept")).groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("kept_count"),
+        _flag(~F.col("valid_year")).alias("bad_year_count"),
+    )
+    with_share = per_file.withColumn("bad_year_share", F.col("bad_year_count") / F.col("kept_count"))
+    return with_share.where(F.col("bad_year_share") >= share)
+
+
 def credits_landed_per_day(classified: DataFrame) -> DataFrame:
     """Per UTC day of first landing: lines, kept lines and kept lines with a valid year."""
     dated = classified.select(utc_day("first_landed_at").alias("day"), "kept", "valid_year")
@@ -86,6 +102,11 @@ SELECT CAST(timezone('UTC', first_landed_at) AS DATE) AS day, count(*) AS line_c
        CAST(count_if(kept) AS BIGINT) AS kept_count, CAST(count_if(valid_year) AS BIGINT) AS valid_year_count
 FROM classified GROUP BY 1"""
 
+SUSPECT_FILES_SQL = _CLASSIFIED_SQL + """
+SELECT file_name, count(*) AS kept_count, CAST(count_if(NOT valid_year) AS BIGINT) AS bad_year_count,
+       count_if(NOT valid_year) / count(*) AS bad_year_share
+FROM classified WHERE kept GROUP BY file_name HAVING count_if(NOT valid_year) / count(*) >= 0.5"""
+
 REDELIVERED_FILES_SQL = """
 SELECT file_name, count(DISTINCT landed_at) AS delivery_count,
        min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at

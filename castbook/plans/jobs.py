@@ -263,6 +263,11 @@ def credits_landed_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.credits_landed_per_day(landed.classified_lines(_lines(spark, tables_dir)))
 
 
+def suspect_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed files whose kept lines mostly have invalid years."""
+    return monitoring.suspect_files(landed.classified_lines(_lines(spark, tables_dir)))
+
+
 def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.redelivered_files(_lines(spark, tables_dir))
 
