@@ -9,11 +9,11 @@ The source is a folder where landing rows arrive as files (Parquet with the
   provider so it lives on local disk and in the checkpoint, not in memory;
 - parses kept lines exactly as the batch ingest does;
 - keeps running aggregates in streaming state, emitted in ``update`` mode
-  and merged into a stored result table by ``foreachBatch``. Each micro-batch
-  writes a new version of the result; updates are running totals, not
-  increments, so a batch replayed after a restart writes the same values
-  again and nothing is counted twice. The checkpoint folder holds source offsets and state; restarting
-  with the same folder resumes where the job stopped.
+  and appended to a result log by ``foreachBatch`` (see :class:`ResultTable`).
+  Updates are running totals, not increments, so a batch replayed after a
+  restart appends the same values again and nothing is counted twice. The
+  checkpoint folder holds source offsets and state; restarting with the same
+  folder resumes where the job stopped.
 
 Cast lists keep one state row per (title, display name) with its count, not
 a growing list per title, so the hot title's state is its distinct names and
@@ -22,9 +22,7 @@ the lists are expanded only when read.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,46 +65,39 @@ def new_credit_lines(stream: DataFrame) -> DataFrame:
 
 
 class ResultTable:
-    """Result rows keyed by ``keys``; each micro-batch's updated rows replace old ones."""
+    """Result rows keyed by ``keys``, kept as a log of updated rows.
+
+    Each micro-batch appends only the rows it updated, tagged with its batch
+    id, so a batch costs its own size, not the size of the whole result. The
+    current table is the newest row per key (a ``row_number`` window keyed by
+    the result keys, planned with a per-key limit before the shuffle).
+    Updates carry running totals, so a batch replayed after a restart appends
+    the same values again and the newest row per key is unchanged.
+    """
 
     def __init__(self, spark: SparkSession, root: str, keys: list[str]):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = keys
 
-    def _latest(self) -> str | None:
-        marker = f"{self.root}/_latest"
-        if not path_exists(self.spark, marker):
-            return None
-        return self.spark.read.parquet(marker).orderBy(F.col("batch_id").desc()).first().path
+    def merge(self, updates: DataFrame, batch_id: int) -> None:
+        updates.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(
+            f"{self.root}/updates"
+        )
 
     def read(self) -> DataFrame | None:
-        latest = self._latest()
-        return None if latest is None else self.spark.read.parquet(latest)
+        path = f"{self.root}/updates"
+        if not path_exists(self.spark, path):
+            return None
+        log = self.spark.read.parquet(path)
+        newest = Window.partitionBy(*self.keys).orderBy(F.col("_batch").desc())
+        latest = log.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") == 1)
+        return latest.drop("_r", "_batch")
 
-    def merge(self, updates: DataFrame, batch_id: int) -> None:
-        """Replaces the rows of the updated keys; replaying a batch gives the same table.
-
-        Updates carry running totals, not increments, so applying a batch a
-        second time after a restart rewrites the same values.
-        """
-        path = f"{self.root}/batch-{batch_id:010d}-{uuid.uuid4().hex}"
-        current = self.read()
-        merged = updates
-        if current is not None:
-            kept = current.join(updates.select(*self.keys), self.keys, "left_anti")
-            merged = kept.unionByName(updates)
-        merged.write.parquet(path)
-        marker = self.spark.createDataFrame([(batch_id, path)], "batch_id long, path string")
-        marker.coalesce(1).write.mode("append").parquet(f"{self.root}/_latest")
-
-
-def _run(query_df: DataFrame, table: ResultTable, checkpoint: str, mode: str = "update",
-         after=None) -> None:
+
+def _run(query_df: DataFrame, table: ResultTable, checkpoint: str, mode: str = "update") -> None:
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch, batch_id)
-        if after is not None:
-            after(batch_id)
 
     q = (
         query_df.writeStream.outputMode(mode)
@@ -129,18 +120,49 @@ def streaming_actor_counts(spark: SparkSession, source: str, root: str) -> DataF
 
 
 def streaming_top_actors(spark: SparkSession, source: str, root: str, k: int = 100) -> DataFrame:
-    """Running per-actor counts and, after every micro-batch, the current top k."""
+    """Running per-actor counts and, after every micro-batch, the current top k.
+
+    Running counts only grow, so an actor outside the previous top k can only
+    enter it if this micro-batch updated it: the new top k is the top k of
+    the previous top k (with updated actors replaced) and the updated rows.
+    Each micro-batch therefore costs its own size plus k, not a pass over all
+    actors.
+    """
     counts = new_credit_lines(landing_stream(spark, source)).groupBy("actor").agg(
         F.count(F.lit(1)).alias("credit_count")
     )
     table = ResultTable(spark, f"{root}/counts", ["actor"])
+    top_log = f"{root}/top"
 
-    def publish(batch_id: int) -> None:
-        top = top_k(table.read(), k, position="rank")
-        top.write.parquet(f"{root}/top/batch-{batch_id:010d}-{uuid.uuid4().hex}")
+    def current_top() -> DataFrame | None:
+        if not path_exists(spark, top_log):
+            return None
+        log = spark.read.parquet(top_log)
+        newest = log.where(F.col("_batch") == log.select(F.max("_batch")).scalar())
+        return newest.dropDuplicates(["rank"]).select("rank", "credit_count", "actor")
+
+    def publish(updates: DataFrame, batch_id: int) -> None:
+        table.merge(updates, batch_id)
+        previous = current_top()
+        candidates = updates.select("actor", "credit_count")
+        if previous is not None:
+            kept = previous.select("actor", "credit_count").join(candidates.select("actor"), "actor", "left_anti")
+            candidates = kept.unionByName(candidates)
+        top = top_k(candidates, k, position="rank")
+        top.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(top_log)
 
-    _run(counts, table, f"{root}/checkpoint", after=publish)
-    return top_k(table.read(), k, position="rank")
+    q = (
+        counts.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .foreachBatch(publish)
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    latest = current_top()
+    if latest is None:
+        return top_k(spark.createDataFrame([], "actor string, credit_count long"), k, position="rank")
+    return latest
 
 
 def streaming_cast_lists(spark: SparkSession, source: str, root: str) -> DataFrame:
