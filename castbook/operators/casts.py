@@ -105,6 +105,25 @@ def cast_size_quantiles(sizes: DataFrame, quantiles=(0.5, 0.9, 0.99, 1.0), accur
     return summary.select(F.inline(F.array(*rows)))
 
 
+def title_case_variants(credits: DataFrame) -> DataFrame:
+    """Titles that differ only by letter case or trailing spaces.
+
+    The title reports keep ``Big``, ``BIG`` and ``Big `` apart. This groups
+    raw titles by their upper-cased form without trailing spaces: one row per
+    such form held by at least two distinct raw titles, with ``titles`` (the
+    raw titles sorted by UTF-8 bytes) and ``credit_count`` (their credits).
+    Titles are counted per distinct raw title first, so a reducer receives
+    one row per spelling, not the credits of the hot title.
+    """
+    per_title = count_by(credits.select("title"), "title", name="n")
+    keyed = per_title.withColumn("title_key", F.upper(F.rtrim("title", F.lit(" "))))
+    grouped = keyed.groupBy("title_key").agg(
+        F.sort_array(F.collect_list("title")).alias("titles"),
+        F.sum("n").cast("bigint").alias("credit_count"),
+    )
+    return grouped.where(F.size("titles") >= 2)
+
+
 # Reference SQL (DuckDB) over ``credit_lines``.
 CAST_BY_TITLE_SQL = PARSED_CREDITS_SQL + """
 SELECT title, coalesce(list_sort(list(display_name) FILTER (WHERE display_name IS NOT NULL)), []) AS actors
@@ -137,3 +156,7 @@ FROM named_credits GROUP BY title"""
 CAST_SIZE_HISTOGRAM_SQL = PARSED_CREDITS_SQL + """
 SELECT credit_count, count(*) AS title_count
 FROM (SELECT title, count(*) AS credit_count FROM credits GROUP BY title) GROUP BY credit_count"""
+
+TITLE_CASE_VARIANTS_SQL = PARSED_CREDITS_SQL + """
+SELECT upper(rtrim(title, ' ')) AS title_key, list_sort(list(DISTINCT title)) AS titles, count(*) AS credit_count
+FROM credits GROUP BY 1 HAVING count(DISTINCT title) >= 2"""

@@ -223,6 +223,11 @@ def approx_cast_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFram
     return casts.cast_size_quantiles(credits.credits_per_title(_credits(spark, tables_dir, "title")))
 
 
+def title_case_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles that differ only by case or trailing spaces, grouped."""
+    return casts.title_case_variants(_credits(spark, tables_dir, "title"))
+
+
 def remade_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return credits.remade_titles(_credits(spark, tables_dir, "title", "year_raw"))
 
