@@ -1,7 +1,6 @@
 """Line splitting, strict integers and display names, row by row."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from castbook.functions import display_name, field_count, parse_int32, parse_int64, tab_fields
 
