@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castbook.functions import checked_int32, display_name, is_int32, parse_int32
+from castbook.functions.unicode import spelling_key
 from castbook.sources.landed import PARSED_CREDITS_SQL
 
 
@@ -155,6 +156,23 @@ def display_name_variants(credits: DataFrame) -> DataFrame:
     return grouped.where(named_twice)
 
 
+def actor_spelling_variants(credits: DataFrame) -> DataFrame:
+    """Raw actor strings that differ only by case, spacing, commas or Unicode form.
+
+    One row per spelling key (see :func:`castbook.functions.unicode.spelling_key`)
+    held by at least two distinct raw actor strings: spelling_key, spellings
+    (sorted raw strings) and credit_count. The key is computed once per
+    distinct actor string, after counting, never per credit line.
+    """
+    per_actor = credits_per_actor(credits)
+    keyed = per_actor.withColumn("spelling_key", spelling_key("actor"))
+    grouped = keyed.groupBy("spelling_key").agg(
+        F.sort_array(F.collect_list("actor")).alias("spellings"),
+        F.sum("credit_count").cast("bigint").alias("credit_count"),
+    )
+    return grouped.where(F.size("spellings") >= 2)
+
+
 def titles_per_actor(credits: DataFrame) -> DataFrame:
     """Distinct (title, year_raw) films per actor: (actor, title_count)."""
     films = credits.select("actor", "title", "year_raw").distinct()

@@ -138,6 +138,11 @@ def display_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return credits.display_name_variants(_credits(spark, tables_dir, "actor"))
 
 
+def actor_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Actor strings that differ only by case, spacing, commas or Unicode form, grouped."""
+    return credits.actor_spelling_variants(_credits(spark, tables_dir, "actor"))
+
+
 def titles_per_actor_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = credits.titles_per_actor(_credits(spark, tables_dir))
     return leaderboard.leaderboard(counts, "title_count")

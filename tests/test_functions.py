@@ -93,3 +93,26 @@ def test_display_name_matches_regex_rule(spark):
     got = {r.actor: r.d for r in df.select("actor", display_name("actor").alias("d")).collect()}
     wrong = {n: (got[n], regex_display_name(n)) for n in names if got[n] != regex_display_name(n)}
     assert not wrong
+
+
+def test_spelling_key_brute_force(spark):
+    import re
+    import unicodedata
+
+    from castbook.functions.unicode import spelling_key
+
+    def brute(a):
+        t = unicodedata.normalize("NFC", a).lower()
+        t = re.sub(r"\s+", " ", t)
+        t = re.sub(r"[\s,]+$", "", t)
+        t = re.sub(r"^\s+", "", t)
+        return re.sub(r"\s*,\s*", ", ", t)
+
+    # Made-up spellings: decomposed accents, spacing around commas, case.
+    names = ["Álvarez, Ana", "Álvarez, Ana", "ÁLVAREZ ,Ana", " Álvarez,  Ana ,", "Morris, Kathryn (I)",
+             "Morris, Kathryn (II)", "Cher", "", "a\tb,c"]
+    got = {r.a: r.k for r in spark.createDataFrame([(n,) for n in names], "a string")
+           .select("a", spelling_key("a").alias("k")).collect()}
+    assert got == {n: brute(n) for n in names}
+    assert len({got[n] for n in names[:4]}) == 1
+    assert got["Morris, Kathryn (I)"] != got["Morris, Kathryn (II)"]

@@ -48,3 +48,24 @@ def test_partition_count_does_not_change_results(spark, credit_table):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+def test_actor_spelling_variants_brute_force(credit_table):
+    import re
+    import unicodedata
+    from collections import defaultdict
+
+    from castbook.operators.credits import actor_spelling_variants
+
+    def key(a):
+        t = re.sub(r"\s+", " ", unicodedata.normalize("NFC", a).lower())
+        t = re.sub(r"^\s+", "", re.sub(r"[\s,]+$", "", t))
+        return re.sub(r"\s*,\s*", ", ", t)
+
+    groups, counts = defaultdict(set), defaultdict(int)
+    for r in credit_table.select("actor").collect():
+        groups[key(r.actor)].add(r.actor)
+        counts[key(r.actor)] += 1
+    want = {k: (sorted(v, key=lambda s: s.encode()), counts[k]) for k, v in groups.items() if len(v) >= 2}
+    got = {r.spelling_key: (r.spellings, r.credit_count) for r in actor_spelling_variants(credit_table).collect()}
+    assert got == want
