@@ -30,7 +30,11 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("output")
     parser.add_argument("--format", choices=("parquet", "text"), default="parquet")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"castbook-{args.report}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"castbook-{args.report}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     try:
         result = run_report(spark, args.report, args.input, args.output, args.format)
         print(f"{args.report}: {result.count()} rows written to {args.output}")
