@@ -19,7 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from castbook.functions import field_count, is_int32, tab_fields
+from castbook.functions import field_count, is_int32
+from castbook.functions.fields import first_field, last_field, second_field
 
 LINE_KEY = ("file_name", "byte_offset")
 CREDIT_FIELDS = ("actor", "title", "year_raw")
@@ -35,6 +36,20 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def credit_fields(lines: DataFrame, fields: Sequence[str] = CREDIT_FIELDS) -> DataFrame:
+    """Lines with exactly three fields, cut into the chosen fields; no deduplication.
+
+    Returns ``file_name, byte_offset`` and the requested subset of
+    ``actor, title, year_raw``, verbatim.
+    """
+    unknown = set(fields) - set(CREDIT_FIELDS)
+    if unknown:
+        raise ValueError(f"unknown credit fields: {sorted(unknown)}")
+    cut = {"actor": first_field("value"), "title": second_field("value"), "year_raw": last_field("value")}
+    kept = lines.where(field_count("value") == 3)
+    return kept.select(*LINE_KEY, *[cut[name].alias(name) for name in fields])
+
+
 def parsed_credits(lines: DataFrame, fields: Sequence[str] = CREDIT_FIELDS) -> DataFrame:
     """Credit lines kept by ingest, one row per line, with the chosen fields.
 
@@ -43,13 +58,7 @@ def parsed_credits(lines: DataFrame, fields: Sequence[str] = CREDIT_FIELDS) -> D
     Returns ``file_name, byte_offset`` and the requested subset of
     ``actor, title, year_raw``.
     """
-    unknown = set(fields) - set(CREDIT_FIELDS)
-    if unknown:
-        raise ValueError(f"unknown credit fields: {sorted(unknown)}")
-    split = lines.select(*LINE_KEY, tab_fields("value").alias("_fields"))
-    kept = split.where(F.size("_fields") == 3)
-    picked = [F.get(F.col("_fields"), CREDIT_FIELDS.index(name)).alias(name) for name in fields]
-    return kept.select(*LINE_KEY, *picked).distinct()
+    return credit_fields(lines, fields).distinct()
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
@@ -69,14 +78,13 @@ def classified_lines(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("copies"),
         F.min("landed_at").alias("first_landed_at"),
     )
-    fields = tab_fields("value")
-    kept = F.size(fields) == 3
+    kept = field_count("value") == 3
     return per_line.select(
         *LINE_KEY,
         "copies",
         "first_landed_at",
         kept.alias("kept"),
-        (kept & is_int32(F.get(fields, 2))).alias("valid_year"),
+        (kept & is_int32(last_field("value"))).alias("valid_year"),
     )
 
 

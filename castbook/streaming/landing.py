@@ -26,10 +26,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from castbook.functions import display_name, is_int32, parse_int32, tab_fields
+from castbook.functions import display_name, is_int32, parse_int32
 from castbook.operators.casts import expand_sorted_names
 from castbook.operators.leaderboard import top_k
-from castbook.sources.landed import LINE_KEY
+from castbook.sources.landed import LINE_KEY, credit_fields
 from castbook.streaming.store import path_exists
 
 LANDING_SCHEMA = T.StructType(
@@ -54,14 +54,7 @@ def landing_stream(spark: SparkSession, path: str, files_per_batch: int = 1) ->
 
 def new_credit_lines(stream: DataFrame) -> DataFrame:
     """Kept credit lines, each line key once: file_name, byte_offset, actor, title, year_raw."""
-    fresh = stream.dropDuplicates(list(LINE_KEY))
-    split = fresh.select(*LINE_KEY, tab_fields("value").alias("_f")).where(F.size("_f") == 3)
-    return split.select(
-        *LINE_KEY,
-        F.get(F.col("_f"), 0).alias("actor"),
-        F.get(F.col("_f"), 1).alias("title"),
-        F.get(F.col("_f"), 2).alias("year_raw"),
-    )
+    return credit_fields(stream.dropDuplicates(list(LINE_KEY)))
 
 
 class ResultTable:
