@@ -20,9 +20,18 @@ def leaderboard_order(count_column: str = "credit_count") -> list[Column]:
     return [F.col(count_column).desc(), F.col("actor").asc_nulls_last()]
 
 
-def leaderboard(counts: DataFrame, count_column: str = "credit_count") -> DataFrame:
-    """(count, actor) in leaderboard order; one row per distinct (count, actor)."""
-    return counts.select(count_column, "actor").distinct().orderBy(*leaderboard_order(count_column))
+def leaderboard(counts: DataFrame, count_column: str = "credit_count", distinct_rows: bool = False) -> DataFrame:
+    """(count, actor) in leaderboard order.
+
+    Counts keyed by actor (any grouped count) have one row per actor already.
+    ``distinct_rows`` keeps one row per distinct (count, actor) for inputs
+    that may repeat a line, such as saved count files read back; it costs a
+    shuffle, so it is off otherwise.
+    """
+    rows = counts.select(count_column, "actor")
+    if distinct_rows:
+        rows = rows.distinct()
+    return rows.orderBy(*leaderboard_order(count_column))
 
 
 def top_k(counts: DataFrame, k: int = 100, position: str = "position") -> DataFrame:
