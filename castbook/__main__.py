@@ -30,6 +30,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("output")
     parser.add_argument("--format", choices=("parquet", "text"), default="parquet")
     args = parser.parse_args(argv)
+    own_session = SparkSession.getActiveSession() is None
     spark = (
         SparkSession.builder.appName(f"castbook-{args.report}")
         .config("spark.ui.enabled", "false")
@@ -43,7 +44,8 @@ def main(argv: list[str] | None = None) -> int:
         print(f"{args.report} failed: {exc}", file=sys.stderr)
         return 1
     finally:
-        spark.stop()
+        if own_session:
+            spark.stop()
 
 
 if __name__ == "__main__":

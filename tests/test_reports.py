@@ -167,3 +167,18 @@ def test_run_report_from_text_files(spark, out_dir):
     assert [tuple(r) for r in got.collect()][0] == (3, "Hanks, Tom")
     with pytest.raises(ValueError):
         reports.run_report(spark, "movies", src, os.path.join(out_dir, "x"), "text")
+
+
+def test_command_line(spark, out_dir):
+    from castbook.__main__ import main
+
+    src = os.path.join(out_dir, "in")
+    os.makedirs(src)
+    with open(os.path.join(src, "credits.tsv"), "w", encoding="utf-8") as f:
+        f.write("\n".join(EDGE_LINES) + "\n")
+    assert main(["cast_by_title", src, os.path.join(out_dir, "casts"), "--format", "text"]) == 0
+    assert read_parts(os.path.join(out_dir, "casts")).startswith("\tAna Álvarez, \n\n")
+    assert main(["credits_per_year", src, os.path.join(out_dir, "years"), "--format", "text"]) == 0
+    assert main(["cast_by_title", src, os.path.join(out_dir, "casts"), "--format", "text"]) == 1
+    with pytest.raises(SystemExit):
+        main(["movies", src, os.path.join(out_dir, "x")])
