@@ -182,3 +182,13 @@ def test_command_line(spark, out_dir):
     assert main(["cast_by_title", src, os.path.join(out_dir, "casts"), "--format", "text"]) == 1
     with pytest.raises(SystemExit):
         main(["movies", src, os.path.join(out_dir, "x")])
+
+
+def test_single_line_counts_once(spark):
+    lines = landed(spark, ["Morris, Kathryn (I)\tMinority Report\t2002"])
+    assert [tuple(r) for r in credits_per_actor(parsed_credits(lines)).collect()] == [("Morris, Kathryn (I)", 1)]
+
+
+def test_leaderboard_puts_count_first(spark):
+    counts = spark.createDataFrame([("Zayas, David", 4)], "actor string, credit_count long")
+    assert [tuple(r) for r in leaderboard(counts).collect()] == [(4, "Zayas, David")]
