@@ -69,3 +69,17 @@ def test_actor_spelling_variants_brute_force(credit_table):
     want = {k: (sorted(v, key=lambda s: s.encode()), counts[k]) for k, v in groups.items() if len(v) >= 2}
     got = {r.spelling_key: (r.spellings, r.credit_count) for r in actor_spelling_variants(credit_table).collect()}
     assert got == want
+
+
+def test_merging_feed_loads_one_by_one_equals_latest_versions(spark, data_root):
+    from collections import Counter
+
+    from castbook.sources.feed import latest_versions, merge_latest
+
+    feed = tables.credit_rows(spark, f"{data_root}/odd")
+    month = F.date_trunc("month", "loaded_at")
+    months = [r.m for r in feed.select(month.alias("m")).distinct().orderBy("m").collect()]
+    current = feed.where(F.lit(False))
+    for m in months:
+        current = merge_latest(current, feed.where(month == F.lit(m)))
+    assert Counter(map(tuple, current.collect())) == Counter(map(tuple, latest_versions(feed).collect()))
