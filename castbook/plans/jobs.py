@@ -333,6 +333,11 @@ def co_star_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.co_star_pairs(graph.memberships(_credits(spark, tables_dir, "actor", "title")))
 
 
+def co_star_pairs_top_k(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """The k actor pairs sharing the most titles, without enumerating every pair."""
+    return graph.top_pairs(graph.memberships(_credits(spark, tables_dir, "actor", "title")), k)
+
+
 def co_star_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.components(graph.memberships(_credits(spark, tables_dir, "actor", "title")))
 
