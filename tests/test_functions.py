@@ -4,6 +4,7 @@ import pytest
 
 from castbook.functions import display_name, field_count, parse_int32, parse_int64, tab_fields
 
+# Made-up actor strings and years for the tests, odd shapes included.
 NAMES = [
     ("Morris, Kathryn (I)", "Kathryn (I) Morris"),
     ("Hunt ,Helen", "Helen Hunt"),

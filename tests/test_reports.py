@@ -14,6 +14,9 @@ from castbook.plans import reports
 from castbook.sources.landed import malformed_lines, parsed_credits
 from conftest import landed
 
+# Made-up credit lines for the tests, with deliberately malformed ones: a
+# repeat, trailing tabs, one- and three-part names, empty fields, a two-field,
+# a four-field and an empty line.
 EDGE_LINES = [
     "Hanks, Tom\tBig\t1988",
     "Perkins, Elizabeth\tBig\t1988",
