@@ -160,7 +160,10 @@ def actor_leaderboard_top_k(spark: SparkSession, tables_dir: str, k: int = 100)
 
 
 def leaderboard_with_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return leaderboard.with_dense_rank(credits_per_actor(spark, tables_dir))
+    """Leaderboard with a dense rank; the counts feed both the rank table and
+    the rows, so they are written once to the shared folder."""
+    counts = _write_table(spark, credits_per_actor(spark, tables_dir), "actor-counts")
+    return leaderboard.with_dense_rank(counts)
 
 
 def sharded_leaderboard_export(spark: SparkSession, tables_dir: str, shards: int = 4) -> DataFrame:
@@ -330,7 +333,10 @@ def combined_actor_leaderboard(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def co_star_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return graph.co_star_pairs(graph.memberships(_credits(spark, tables_dir, "actor", "title")))
+    """Actor pairs sharing titles; memberships feed four parts of the plan, so
+    they are written once to the shared folder."""
+    members = _write_table(spark, graph.memberships(_credits(spark, tables_dir, "actor", "title")), "memberships")
+    return graph.co_star_pairs(members)
 
 
 def co_star_pairs_top_k(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
