@@ -39,8 +39,8 @@ def heavy_keys(df: DataFrame, key: str, fraction: float, name: str = "key_count"
     """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be in (0, 1]")
-    total = df.select(F.count(F.lit(1))).scalar()
     counted = count_by(df.select(key), key, name=name)
+    total = counted.select(F.sum(name)).scalar()
     return counted.where(F.col(name) >= F.lit(fraction) * total)
 
 

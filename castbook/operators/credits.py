@@ -181,9 +181,10 @@ def titles_per_actor(credits: DataFrame) -> DataFrame:
 
 def heavy_titles(credits: DataFrame, fraction: float = 0.01) -> DataFrame:
     """Titles holding at least ``fraction`` of all credits: title, credit_count, share."""
-    total = credits.select(F.count(F.lit(1)).alias("n"))
     per_title = credits_per_title(credits)
-    n = total.scalar()
+    # The total is summed from the per-title counts, so both uses share one
+    # aggregation (its exchange is reused) instead of reading the credits twice.
+    n = per_title.select(F.sum("credit_count")).scalar()
     return per_title.where(F.col("credit_count") >= F.lit(fraction) * n).select(
         "title", "credit_count", (F.col("credit_count") / n).alias("share")
     )
