@@ -40,3 +40,13 @@ def test_reports_shuffle_at_most_twice_per_stage_chain(spark, small_tables):
     text = plan_text(jobs.credits_per_actor(spark, small_tables))
     hash_exchanges = text.count("Exchange hashpartitioning")
     assert hash_exchanges <= 2
+
+
+def test_latest_version_limits_before_shuffle(spark, small_tables):
+    from castbook import tables
+    from castbook.sources.feed import latest_versions
+
+    text = plan_text(latest_versions(tables.credit_rows(spark, small_tables)))
+    partial = text.index("WindowGroupLimit [row_id")
+    assert "Partial" in text[partial:].split("\n")[0] or text.count("WindowGroupLimit") == 2
+    assert text.count("WindowGroupLimit") == 2
