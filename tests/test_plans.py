@@ -47,6 +47,6 @@ def test_latest_version_limits_before_shuffle(spark, small_tables):
     from castbook.sources.feed import latest_versions
 
     text = plan_text(latest_versions(tables.credit_rows(spark, small_tables)))
-    partial = text.index("WindowGroupLimit [row_id")
-    assert "Partial" in text[partial:].split("\n")[0] or text.count("WindowGroupLimit") == 2
-    assert text.count("WindowGroupLimit") == 2
+    limits = [line for line in text.splitlines() if "WindowGroupLimit" in line]
+    assert any(line.rstrip().endswith("Partial") for line in limits)
+    assert any(line.rstrip().endswith("Final") for line in limits)
