@@ -86,12 +86,16 @@ def credits_per_year_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credit rows per valid year; invalid years are quarantined, not fatal.
 
     Writes the quarantine table and the ``year<TAB>count`` report, and returns
-    the report read back.
+    the report read back. The parsed credits feed both writes, so they are
+    persisted for the two (a lost executor's part is recomputed).
     """
-    parsed = _credits(spark, tables_dir)
-    _write_table(spark, credits.invalid_years(parsed), "bad-years")
-    out = new_output_dir(spark, "credits-per-year-valid")
-    reports.write_year_report(credits.credits_per_year(parsed.select("year_raw"), strict=False), out)
+    parsed = _credits(spark, tables_dir).persist()
+    try:
+        _write_table(spark, credits.invalid_years(parsed), "bad-years")
+        out = new_output_dir(spark, "credits-per-year-valid")
+        reports.write_year_report(credits.credits_per_year(parsed.select("year_raw"), strict=False), out)
+    finally:
+        parsed.unpersist()
     return reports.read_year_report(spark, out)
 
 
