@@ -117,3 +117,23 @@ def test_spelling_key_brute_force(spark):
     assert got == {n: brute(n) for n in names}
     assert len({got[n] for n in names[:4]}) == 1
     assert got["Morris, Kathryn (I)"] != got["Morris, Kathryn (II)"]
+
+
+def test_field_cutting_matches_split_rule(spark):
+    import random
+
+    from castbook.functions.fields import first_field, last_field, second_field
+
+    rng = random.Random(11)
+    alphabet = ["a", "\t", " ", ",", "é", "\r"]
+    lines = {"".join(rng.choice(alphabet) for _ in range(rng.randint(0, 9))) for _ in range(3000)}
+    df = spark.createDataFrame([(v,) for v in sorted(lines)], "v string")
+    got = df.select(
+        "v", field_count("v").alias("n"), first_field("v").alias("a"), second_field("v").alias("b"),
+        last_field("v").alias("c"),
+    ).collect()
+    for r in got:
+        fields = r.v.rstrip("\t").split("\t")
+        assert r.n == len(fields)
+        if len(fields) == 3:
+            assert (r.a, r.b, r.c) == tuple(fields)
