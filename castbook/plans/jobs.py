@@ -348,6 +348,11 @@ def co_star_pairs_top_k(spark: SparkSession, tables_dir: str, k: int = 100) -> D
     return graph.top_pairs(graph.memberships(_credits(spark, tables_dir, "actor", "title")), k)
 
 
+def title_cast_overlap_top_k(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """The k title pairs sharing the most actors (episodes and remakes credited apart)."""
+    return graph.top_title_pairs(graph.memberships(_credits(spark, tables_dir, "actor", "title")), k)
+
+
 def co_star_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.components(graph.memberships(_credits(spark, tables_dir, "actor", "title")))
 

@@ -32,6 +32,7 @@ CASES = {
     "display_name_variants": (jobs.display_name_variants, credits.DISPLAY_NAME_VARIANTS_SQL),
     "co_star_pairs": (jobs.co_star_pairs, graph.CO_STAR_PAIRS_SQL),
     "co_star_pairs_top_k": (jobs.co_star_pairs_top_k, graph.CO_STAR_PAIRS_TOP_K_SQL),
+    "title_cast_overlap_top_k": (jobs.title_cast_overlap_top_k, graph.TITLE_CAST_OVERLAP_TOP_K_SQL),
     "saved_counts_leaderboard": (jobs.saved_counts_leaderboard, leaderboard.SAVED_COUNTS_LEADERBOARD_SQL),
     "sharded_leaderboard_export": (jobs.sharded_leaderboard_export, leaderboard.SHARDED_LEADERBOARD_EXPORT_SQL),
     "titles_per_year": (jobs.titles_per_year, credits.TITLES_PER_YEAR_SQL),
@@ -70,7 +71,8 @@ CASES = {
 
 ORDERED = {"actor_leaderboard_report", "titles_per_actor_leaderboard", "leaderboard_with_rank",
            "saved_counts_leaderboard", "archive_plus_current_leaderboard", "combined_actor_leaderboard",
-           "report_command", "actor_leaderboard_top_k", "co_star_pairs_top_k"}
+           "report_command", "actor_leaderboard_top_k", "co_star_pairs_top_k",
+           "title_cast_overlap_top_k"}
 
 
 def norm(v):
