@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castbook.functions import date_in_name, utc_day
-from castbook.sources.landed import DISTINCT_LINES_SQL
+from castbook.operators.credits import valid_years
+from castbook.operators.skew import lookup_join
+from castbook.sources.landed import DISTINCT_LINES_SQL, PARSED_CREDITS_SQL
 
 
 def _flag(c) -> F.Column:
@@ -80,6 +82,26 @@ def landing_lag_per_file(lines: DataFrame) -> DataFrame:
     )
 
 
+def late_credit_share(credits: DataFrame, lags: DataFrame, days: int = 7) -> DataFrame:
+    """Per valid year, how many credits came from files that landed late.
+
+    ``credits`` are parsed credits (file_name, year_raw); ``lags`` is
+    :func:`landing_lag_per_file`. A credit is late when its file first landed
+    more than ``days`` days after the date in the file's name; credits of
+    files without a date in their name are left out. Columns: year,
+    credit_count, late_count, late_share. The lag table has one row per file,
+    so it is broadcast after a size check rather than shuffling credits by
+    file.
+    """
+    dated = valid_years(credits).select("file_name", "year")
+    joined = lookup_join(dated, lags.select("file_name", "lag_days"), "file_name", how="inner")
+    per_year = joined.groupBy("year").agg(
+        F.count(F.lit(1)).alias("credit_count"),
+        _flag(F.col("lag_days") > days).alias("late_count"),
+    )
+    return per_year.withColumn("late_share", F.col("late_count") / F.col("credit_count"))
+
+
 # Reference SQL (DuckDB) over ``credit_lines``.
 _CLASSIFIED_SQL = DISTINCT_LINES_SQL + """,
 classified AS (
@@ -119,3 +141,16 @@ FROM (SELECT file_name, TRY_CAST(regexp_extract(file_name, '([0-9]{4}-[0-9]{2}-[
              min(landed_at) AS first_landed_at
       FROM credit_lines GROUP BY file_name)
 WHERE name_date IS NOT NULL"""
+
+LATE_CREDIT_SHARE_PER_YEAR_SQL = PARSED_CREDITS_SQL + """,
+lags AS (
+  SELECT file_name,
+         CAST(timezone('UTC', min(landed_at)) AS DATE)
+           - TRY_CAST(regexp_extract(file_name, '([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS DATE) AS lag_days
+  FROM credit_lines GROUP BY file_name
+)
+SELECT v.year, count(*) AS credit_count, CAST(count_if(l.lag_days > 7) AS BIGINT) AS late_count,
+       count_if(l.lag_days > 7) / count(*) AS late_share
+FROM valid_credits v JOIN lags l USING (file_name)
+WHERE l.lag_days IS NOT NULL
+GROUP BY v.year"""

@@ -285,6 +285,13 @@ def suspect_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.suspect_files(landed.classified_lines(_lines(spark, tables_dir)))
 
 
+def late_credit_share_per_year(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """Per year, the share of credits whose file landed more than ``days`` days late."""
+    lines = _lines(spark, tables_dir)
+    lags = monitoring.landing_lag_per_file(lines)
+    return monitoring.late_credit_share(landed.parsed_credits(lines, ["year_raw"]), lags, days)
+
+
 def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.redelivered_files(_lines(spark, tables_dir))
 

@@ -55,3 +55,14 @@ def test_first_landing_day(spark):
     assert got[datetime.date(2026, 1, 20)] == (2, 2, 1)
     assert datetime.date(2026, 1, 25) not in got
     assert got[datetime.date(2026, 1, 3)] == (3, 0, 0)
+
+
+def test_late_credit_share(spark):
+    from castbook.sources.landed import parsed_credits
+
+    lines = deliveries(spark)
+    lags = monitoring.landing_lag_per_file(lines)
+    got = {r.year: tuple(r)[1:] for r in monitoring.late_credit_share(parsed_credits(lines), lags).collect()}
+    # 2001 comes from the file landing 19 days late, 1999 from the early one;
+    # the odd-date and undated files are left out.
+    assert got == {2001: (1, 1, 1.0), 1999: (1, 0, 0.0)}

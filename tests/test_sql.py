@@ -47,6 +47,7 @@ CASES = {
     "ingest_quality_by_file": (jobs.ingest_quality_by_file, monitoring.INGEST_QUALITY_BY_FILE_SQL),
     "redelivered_files": (jobs.redelivered_files, monitoring.REDELIVERED_FILES_SQL),
     "suspect_files": (jobs.suspect_files, monitoring.SUSPECT_FILES_SQL),
+    "late_credit_share_per_year": (jobs.late_credit_share_per_year, monitoring.LATE_CREDIT_SHARE_PER_YEAR_SQL),
     "current_credit_rows": (jobs.current_credit_rows, feed.CURRENT_CREDIT_ROWS_SQL),
     "credits_per_actor_from_rows": (jobs.credits_per_actor_from_rows, feed.CREDITS_PER_ACTOR_FROM_ROWS_SQL),
     "cast_by_title_from_rows": (jobs.cast_by_title_from_rows, feed.CAST_BY_TITLE_FROM_ROWS_SQL),
