@@ -124,6 +124,27 @@ def title_case_variants(credits: DataFrame) -> DataFrame:
     return grouped.where(F.size("titles") >= 2)
 
 
+# An episode title: the series name in double quotes, then {Episode #season.episode}.
+EPISODE_TITLE = r'^"(.+)" \{Episode #[0-9]+\.[0-9]+\}$'
+
+
+def series_credits(credits: DataFrame) -> DataFrame:
+    """Credits of series episodes rolled up per series.
+
+    Episode titles read ``"Series" {Episode #s.e}``; each episode is its own
+    title in the title reports. One row per series: series, episode_count
+    (distinct episode titles), credit_count and actor_count (distinct actor
+    strings). Titles of other shapes are left out.
+    """
+    series = F.regexp_extract("title", EPISODE_TITLE, 1)
+    episodes = credits.select(series.alias("series"), "title", "actor").where(F.col("series") != "")
+    return episodes.groupBy("series").agg(
+        F.count_distinct("title").alias("episode_count"),
+        F.count(F.lit(1)).alias("credit_count"),
+        F.count_distinct("actor").alias("actor_count"),
+    )
+
+
 # Reference SQL (DuckDB) over ``credit_lines``.
 CAST_BY_TITLE_SQL = PARSED_CREDITS_SQL + """
 SELECT title, coalesce(list_sort(list(display_name) FILTER (WHERE display_name IS NOT NULL)), []) AS actors
@@ -160,3 +181,11 @@ FROM (SELECT title, count(*) AS credit_count FROM credits GROUP BY title) GROUP
 TITLE_CASE_VARIANTS_SQL = PARSED_CREDITS_SQL + """
 SELECT upper(rtrim(title, ' ')) AS title_key, list_sort(list(DISTINCT title)) AS titles, count(*) AS credit_count
 FROM credits GROUP BY 1 HAVING count(DISTINCT title) >= 2"""
+
+SERIES_CREDITS_SQL = PARSED_CREDITS_SQL + """
+SELECT series, count(DISTINCT title) AS episode_count, count(*) AS credit_count,
+       count(DISTINCT actor) AS actor_count
+FROM (SELECT regexp_extract(title, '^"(.+)" \\{Episode #[0-9]+\\.[0-9]+\\}$', 1) AS series, title, actor
+      FROM credits)
+WHERE series <> ''
+GROUP BY series"""

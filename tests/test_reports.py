@@ -195,3 +195,20 @@ def test_single_line_counts_once(spark):
 def test_leaderboard_puts_count_first(spark):
     counts = spark.createDataFrame([("Zayas, David", 4)], "actor string, credit_count long")
     assert [tuple(r) for r in leaderboard(counts).collect()] == [(4, "Zayas, David")]
+
+
+def test_series_credits(spark):
+    from castbook.operators.casts import series_credits
+
+    # Made-up episode titles: two episodes of one series, a repeat, a
+    # trailing-space copy (another title shape) and a plain title.
+    lines = landed(spark, [
+        'A, x\t"Night Desk" {Episode #1.1}\t2001',
+        'B, y\t"Night Desk" {Episode #1.2}\t2001',
+        'A, x\t"Night Desk" {Episode #1.2}\t2001',
+        'A, x\t"Night Desk" {Episode #1.2}\t2001',
+        'C, z\t"Night Desk" {Episode #1.3} \t2001',
+        'C, z\tNight Desk\t2001',
+    ])
+    got = [tuple(r) for r in series_credits(parsed_credits(lines)).collect()]
+    assert got == [("Night Desk", 2, 4, 2)]
