@@ -145,6 +145,39 @@ def series_credits(credits: DataFrame) -> DataFrame:
     )
 
 
+# Writing systems told apart, as Unicode script classes of Java regular
+# expressions, checked in this order; "CJK" covers Han, kana and Hangul.
+TITLE_SCRIPTS = [
+    ("Latin", r"\p{IsLatin}"),
+    ("Greek", r"\p{IsGreek}"),
+    ("Cyrillic", r"\p{IsCyrillic}"),
+    ("Arabic", r"\p{IsArabic}"),
+    ("CJK", r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsHangul}]"),
+]
+
+
+def title_script(title) -> Column:
+    """The writing system of a title's first letter; 'other', or 'none' without letters."""
+    first = F.regexp_extract(title, r"(\p{L})", 1)
+    script = F.when(first == "", F.lit("none"))
+    for name, pattern in TITLE_SCRIPTS:
+        script = script.when(first.rlike(pattern), F.lit(name))
+    return script.otherwise(F.lit("other"))
+
+
+def titles_per_script(credits: DataFrame) -> DataFrame:
+    """Distinct titles and credits per writing system of the title.
+
+    Counted per title first, so each title's script is computed once.
+    """
+    per_title = count_by(credits.select("title"), "title", name="n")
+    scripted = per_title.select(title_script(F.col("title")).alias("script"), "n")
+    return scripted.groupBy("script").agg(
+        F.count(F.lit(1)).alias("title_count"),
+        F.sum("n").cast("bigint").alias("credit_count"),
+    )
+
+
 # Reference SQL (DuckDB) over ``credit_lines``.
 CAST_BY_TITLE_SQL = PARSED_CREDITS_SQL + """
 SELECT title, coalesce(list_sort(list(display_name) FILTER (WHERE display_name IS NOT NULL)), []) AS actors
@@ -189,3 +222,17 @@ FROM (SELECT regexp_extract(title, '^"(.+)" \\{Episode #[0-9]+\\.[0-9]+\\}$', 1)
       FROM credits)
 WHERE series <> ''
 GROUP BY series"""
+
+TITLES_PER_SCRIPT_SQL = PARSED_CREDITS_SQL + """,
+firsts AS (
+  SELECT title, count(*) AS n, regexp_extract(title, '(\\pL)', 1) AS first FROM credits GROUP BY title
+)
+SELECT CASE WHEN first = '' THEN 'none'
+            WHEN regexp_matches(first, '\\p{Latin}') THEN 'Latin'
+            WHEN regexp_matches(first, '\\p{Greek}') THEN 'Greek'
+            WHEN regexp_matches(first, '\\p{Cyrillic}') THEN 'Cyrillic'
+            WHEN regexp_matches(first, '\\p{Arabic}') THEN 'Arabic'
+            WHEN regexp_matches(first, '[\\p{Han}\\p{Hiragana}\\p{Katakana}\\p{Hangul}]') THEN 'CJK'
+            ELSE 'other' END AS script,
+       count(*) AS title_count, CAST(sum(n) AS BIGINT) AS credit_count
+FROM firsts GROUP BY 1"""

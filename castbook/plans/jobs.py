@@ -240,6 +240,11 @@ def title_case_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return casts.title_case_variants(_credits(spark, tables_dir, "title"))
 
 
+def titles_per_script(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct titles and credits per writing system of the title."""
+    return casts.titles_per_script(_credits(spark, tables_dir, "title"))
+
+
 def series_credits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credits, episodes and actors per series, from quoted episode titles."""
     return casts.series_credits(_credits(spark, tables_dir, "actor", "title"))

@@ -1,6 +1,7 @@
 """Line splitting, strict integers and display names, row by row."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from castbook.functions import display_name, field_count, parse_int32, parse_int64, tab_fields
 
@@ -137,3 +138,15 @@ def test_field_cutting_matches_split_rule(spark):
         assert r.n == len(fields)
         if len(fields) == 3:
             assert (r.a, r.b, r.c) == tuple(fields)
+
+
+def test_title_script(spark):
+    from castbook.operators.casts import title_script
+
+    # Made-up titles, one per writing system, plus titles without letters.
+    cases = [("Le Dernier Été", "Latin"), ("Σιωπηλό Λιμάνι", "Greek"), ("Тихая гавань", "Cyrillic"),
+             ("دروازه شمالی", "Arabic"), ("青い灯台", "CJK"), ("바다", "CJK"), ("\"99\" {1}", "none"),
+             ("", "none"), ("אור", "other"), ("12 Άγγελοι", "Greek")]
+    df = spark.createDataFrame([(t,) for t, _ in cases], "t string")
+    got = [r.s for r in df.select(title_script(F.col("t")).alias("s")).collect()]
+    assert got == [want for _, want in cases]

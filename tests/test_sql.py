@@ -27,6 +27,7 @@ CASES = {
     "remade_titles": (jobs.remade_titles, credits.REMADE_TITLES_SQL),
     "title_case_variants": (jobs.title_case_variants, casts.TITLE_CASE_VARIANTS_SQL),
     "series_credits": (jobs.series_credits, casts.SERIES_CREDITS_SQL),
+    "titles_per_script": (jobs.titles_per_script, casts.TITLES_PER_SCRIPT_SQL),
     "leaderboard_with_rank": (jobs.leaderboard_with_rank, leaderboard.LEADERBOARD_WITH_RANK_SQL),
     "actor_leaderboard_top_k": (jobs.actor_leaderboard_top_k, leaderboard.ACTOR_LEADERBOARD_TOP_K_SQL),
     "credits_per_decade": (jobs.credits_per_decade, credits.CREDITS_PER_DECADE_SQL),
