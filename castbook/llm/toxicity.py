@@ -81,18 +81,19 @@ def seed_lexicon() -> Lexicon:
     return Lexicon({f" {w} ": 4.0 for w in SEED_WORDS}, 0.1)
 
 
-def learn_lexicon(examples: DataFrame, text_col: str = "text", label_col: str = "toxic", most: int = 20_000,
+def learn_lexicon(examples: DataFrame, text_col: str = "text", label_col: str = "toxic",
                   least_share: float = 0.02, least_weight: float = 3.0) -> Lexicon:
-    """A lexicon from texts labelled 1 (toxic) or 0.
+    """A lexicon from a bounded number of texts labelled 1 (toxic) or 0.
 
-    Learns from at most ``most`` distinct texts, chosen by hash. An entry must
-    be in ``least_share`` of the toxic ones (3 at least) and its log odds be
-    ``least_weight`` or more. Null texts and labels are left out; without toxic
-    or without clean texts the seed words alone are returned.
+    Equal texts count once. An entry must be in ``least_share`` of the toxic
+    ones (3 at least) and its log odds be ``least_weight`` or more. Null texts
+    and labels are left out; without toxic or without clean texts the seed words
+    alone are returned.
     """
     sample = examples.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")).dropna()
-    sample = sample.groupBy(F.xxhash64("text").alias("h")).agg(F.first("text").alias("text"), F.max("toxic").alias("toxic"))
-    sample = sample.orderBy("h").limit(most).select("text", "toxic").checkpoint()
+    sample = sample.dropDuplicates(["text"])
+    parts = examples.sparkSession.sparkContext.defaultParallelism
+    sample = sample.repartition(parts).checkpoint()
     letters = folding()
 
     def count(batches):
@@ -168,10 +169,11 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, text_col: str = "text") ->
     return scored.withColumn("score", F.col("density") / (F.col("density") + F.lit(lexicon.middle * 3 / 7))).drop("density")
 
 
-def labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(text, toxic) of the documents that may be learned from: the other third is for testing."""
-    labels = labels.select("doc_id", "toxic").where(~held_out("doc_id"))
-    return docs.select("doc_id", "text").join(labels, "doc_id").select("text", "toxic")
+def labelled(docs: DataFrame, labels: DataFrame, most: int = 20_000) -> DataFrame:
+    """(text, toxic) of at most ``most`` documents that may be learned from, chosen
+    by a hash of their ids; the documents in :func:`held_out` are for testing."""
+    chosen = labels.select("doc_id", "toxic").dropna().where(~held_out("doc_id")).orderBy(F.xxhash64("doc_id"), "toxic").limit(most)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
 
 
 def held_out(id_col: str):
