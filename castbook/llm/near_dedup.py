@@ -6,10 +6,11 @@ coordinates of the signature: each is the smallest value in the set. Documents
 that agree on a whole band of coordinates meet in a bucket and are compared by
 their full sets.
 
-Documents with equal sets are one class and compared once. A small bucket
-compares all its classes. A large one compares one class with all others, drops
-it and goes on only with classes that are not yet in one component, so a big
-group of copies takes a few rounds of linear size and no link is passed over.
+Documents with equal sets are one class and compared once. In each step a few
+classes of a bucket, four times as many as in the step before, are compared with
+all others there that aren't in the same component yet. A big group of copies is
+done after a step or two of linear size; a bucket whose classes don't link ends
+with all of them compared, so no link is passed over.
 """
 
 from __future__ import annotations
@@ -26,8 +27,8 @@ from castbook.llm.common import column_type, table, utf8
 from castbook.operators.components import connected_components
 from castbook.sources.shared import RoundTables
 
-#: Buckets of up to this many classes compare all of them at once.
-SMALL_BUCKET = 6
+#: Classes of a bucket compared with all others in the first step; then 4 times as many each.
+FIRST_CENTRES = 4
 
 
 class WordHashes(dict):
@@ -143,30 +144,28 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     needed = members.select(F.col("class").alias("id")).distinct()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(needed, "id").dropDuplicates(["id"])
     texts = rounds.keep_forever(texts, "texts")
-    links, found = None, None
-    step = 0
+    found, centres = None, FIRST_CENTRES
     while True:
-        state = members if found is None else members.join(found, F.col("class") == F.col("node"), "left").drop("node")
-        state = state.withColumn("of", F.col("component") if found is not None else F.col("class"))
-        state = state.withColumn("of", F.coalesce("of", "class")).select("band", "bucket", "class", "of")
-        order = F.struct(F.xxhash64("class", F.lit(step)).alias("h"), F.col("class").alias("class"), F.col("of").alias("of"))
-        open_buckets = state.groupBy("band", "bucket").agg(
-            F.count("*").alias("n"), F.min("of").alias("low"), F.max("of").alias("high"), F.min(order).alias("centre"))
-        open_buckets = open_buckets.where("low <> high").select("band", "bucket", "n", F.col("centre.class").alias("centre"), F.col("centre.of").alias("centre_of"))
-        state = rounds.save(state.join(open_buckets, ["band", "bucket"]), keep=3)
+        state = members.withColumn("of", F.col("class"))
+        if found is not None:
+            state = members.join(found, F.col("class") == F.col("node"), "left").withColumn("of", F.coalesce("component", "class"))
+        state = rounds.save(state.select("band", "bucket", "class", "of"), keep=5)
+        open_buckets = state.groupBy("band", "bucket").agg(F.count("*").alias("n"), F.min("of").alias("low"), F.max("of").alias("high"))
+        open_buckets = open_buckets.where("low <> high").select("band", "bucket", "n")
+        # A bucket with no more classes than centres compares all of them.
+        state = state.join(open_buckets, ["band", "bucket"]).withColumn("centre", F.pmod(F.xxhash64("class"), F.col("n")) < centres)
+        state = rounds.save(state, keep=5)
         if state.isEmpty():
             break
-        few = state.where(F.col("n") <= SMALL_BUCKET).select("band", "bucket", F.col("class").alias("a"), F.col("of").alias("of_a"))
-        other = few.select("band", "bucket", F.col("a").alias("b"), F.col("of_a").alias("of_b"))
-        pairs = few.join(other, ["band", "bucket"]).where("a < b AND of_a <> of_b").select("a", "b")
-        star = state.where((F.col("n") > SMALL_BUCKET) & (F.col("class") != F.col("centre")))
-        pairs = pairs.unionByName(star.where("of <> centre_of").select(F.col("centre").alias("a"), F.col("class").alias("b")))
-        pairs = rounds.save(pairs.distinct(), keep=3)
-        new = rounds.keep_forever(similar_pairs(pairs, texts, shingle_words, percent), f"links-{step}")
-        links = new if links is None else links.unionByName(new)
+        one = state.where("centre").select("band", "bucket", F.col("class").alias("a"), F.col("of").alias("of_a"))
+        pairs = state.join(one, ["band", "bucket"]).where("of <> of_a AND NOT (centre AND class < a)")
+        pairs = rounds.save(pairs.select(F.least("a", "class").alias("a"), F.greatest("a", "class").alias("b")).distinct(), keep=5)
+        links = similar_pairs(pairs, texts, shingle_words, percent)
+        if found is not None:
+            links = links.unionByName(found.select(F.col("node").alias("a"), F.col("component").alias("b")))
         found = connected_components(links)
-        members = rounds.keep_forever(star.select("band", "bucket", "class"), f"open-{step}")
-        step += 1
+        members = state.where("NOT centre").select("band", "bucket", "class")
+        centres *= 4
     known = classes.select("h1", "h2", "class")
     if found is not None:
         known = known.join(found, F.col("class") == F.col("node"), "left").withColumn("class", F.coalesce("component", "class"))
