@@ -28,7 +28,7 @@ EXCEPTIONS = ("trash can", "trash bag", "trash bin", "class clown", "clown fish"
 #: Letters of other scripts that look like Latin ones, and the latter.
 LOOK_ALIKES = ("авеікмнорсстухзԁѕјαβεικνορτυχ", "abeikmhopcctyx3dsjabeikvoptux")
 #: Digits and signs used for letters, and the latter.
-SUBSTITUTES = ("0134578@$!", "oieastbasi")
+SUBSTITUTES = ("0134578@$", "oieastbas")
 #: A beginning of a word counts as an entry at these lengths.
 STEMS = (4, 5, 6, 7, 8)
 

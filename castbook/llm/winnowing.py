@@ -25,7 +25,7 @@ def winnowed(text: Column, k: int = 3, window: int = 8) -> Column:
     above 31 bits that fall as the place grows. Null reads as empty; a text of
     fewer than ``k`` tokens has one hash, an empty one has none."""
     text = F.coalesce(text, F.lit(""))
-    tokens = F.when(F.length(text) < SHORT_TEXT, F.split(text, "")).otherwise(F.split(text, "[ \\t\\n\\x0B\\f\\r]+"))
+    tokens = F.when(F.length(text) < SHORT_TEXT, F.split(text, "")).otherwise(F.split(F.btrim(text, F.lit(" \t\n\x0b\f\r")), "[ \\t\\n\\x0B\\f\\r]+"))
 
     def grams(t: Column) -> Column:
         last = F.greatest(F.size(t) - F.lit(k), F.lit(0))
