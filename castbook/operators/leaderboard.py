@@ -69,14 +69,6 @@ def shard_of(count: Column | str, shards: int) -> Column:
     return F.pmod(F.abs(c.cast("bigint") * F.lit(127)), F.lit(shards)).cast("int")
 
 
-def sharded(counts: DataFrame, shards: int = 4) -> DataFrame:
-    """(shard, credit_count, actor) ordered by shard, then leaderboard order."""
-    if shards < 1:
-        raise ValueError("shards must be at least 1")
-    with_shard = counts.select(shard_of("credit_count", shards).alias("shard"), "credit_count", "actor")
-    return with_shard.orderBy(F.col("shard"), *leaderboard_order())
-
-
 def top_per_group(counts: DataFrame, group: str, k: int = 10) -> DataFrame:
     """The first k actors of each group in leaderboard order, with ``rank`` 1..k.
 

@@ -1,24 +1,19 @@
-"""Joins against a table of per-key facts that may or may not be small.
-
-``lookup_join`` attaches a small keyed table (for example the few titles big
-enough to need special handling) to a large one. It counts the small side
-first and broadcasts it only when it holds at most ``max_rows`` rows, so the
-large side is never shuffled by a key that may hold a third of its rows;
-above the limit it falls back to an ordinary shuffle join, where Spark's
-adaptive execution splits skewed partitions.
-"""
+"""Joins of a large table with per-key facts, where one key may hold many rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+from castbook.sources.shared import new_output_dir
+
 
+def lookup_join(big: DataFrame, small: DataFrame, on: list[str] | str, how: str = "left") -> DataFrame:
+    """``big`` joined with ``small``, which is written first.
 
-def lookup_join(big: DataFrame, small: DataFrame, on: list[str] | str, how: str = "left",
-                max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """``big`` joined with ``small``; ``small`` is broadcast only after its size is checked."""
-    if small.limit(max_rows + 1).count() <= max_rows:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
+    Its size in bytes is then known, so Spark broadcasts it only if it is small
+    enough; otherwise both sides come straight to the join, where adaptive
+    execution can split a hot key.
+    """
+    path = new_output_dir(big.sparkSession, "lookup")
+    small.write.parquet(path)
+    return big.join(big.sparkSession.read.parquet(path), on, how)

@@ -56,8 +56,12 @@ def parse_credits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def typed_years(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Credits with a 32-bit ``year``; fails on any invalid year."""
-    return credits.with_year(_credits(spark, tables_dir))
+    """Credits with a 32-bit ``year``; fails on any invalid year.
+
+    The table is written whole and read back, so that a reader of a few rows or
+    columns can't miss the failure.
+    """
+    return _write_table(spark, credits.with_year(_credits(spark, tables_dir)), "typed-years")
 
 
 def display_names(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -184,8 +188,8 @@ def _leaderboard_file(spark: SparkSession, counts: DataFrame, label: str) -> Dat
 
 
 def read_actor_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Saved count lines as typed partial counts; fails on a non-integer count."""
-    return _saved(spark, tables_dir)
+    """Saved count lines as typed partial counts; fails on a non-integer count, whatever is read of it."""
+    return _write_table(spark, _saved(spark, tables_dir), "actor-counts")
 
 
 def merge_actor_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

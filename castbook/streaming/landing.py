@@ -42,7 +42,7 @@ LANDING_SCHEMA = T.StructType(
 )
 
 
-def landing_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def landing_stream(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
     """Landing rows as a stream, oldest files first, ``files_per_batch`` per micro-batch."""
     return (
         spark.readStream.schema(LANDING_SCHEMA)
@@ -54,7 +54,7 @@ def landing_stream(spark: SparkSession, path: str, files_per_batch: int = 1) ->
 
 def new_credit_lines(stream: DataFrame) -> DataFrame:
     """Kept credit lines, each line key once: file_name, byte_offset, actor, title, year_raw."""
-    return credit_fields(stream.dropDuplicates(list(LINE_KEY)))
+    return credit_fields(stream).dropDuplicates(list(LINE_KEY))
 
 
 class ResultTable:

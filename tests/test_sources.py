@@ -56,10 +56,10 @@ def test_right_shape_wrong_content(spark):
     """Three-field rows that are not credits (made-up name, age, grade rows)."""
     from conftest import landed
 
-    lines = landed(spark, ["ulysses thompson\t64\t1.90", "katie carson\t25\t3.65", "holly white\t43\t0.24"])
+    lines = landed(spark, ["pim oakham\t31\t2.5", "rea tulley\t58\t1.25", "odo finch\t47\t3.75"])
     credits = parsed_credits(lines)
     assert credits.count() == 3
     with pytest.raises(Exception, match="invalid year"):
         credits_per_year(credits).collect()
-    assert sorted(tuple(r) for r in cast_lists(credits).collect()) == [("25", []), ("43", []), ("64", [])]
+    assert sorted(tuple(r) for r in cast_lists(credits).collect()) == [("31", []), ("47", []), ("58", [])]
     assert credits_per_actor(credits).count() == 3
