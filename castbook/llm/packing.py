@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ from castbook.sources.shared import new_output_dir
 GROUP_PIECES = 20_000
 #: Encoded words that a task keeps at hand.
 KEPT_WORDS = 300_000
+#: New words that are encoded as one text.
+JOINED_WORDS = 100
 END = (0).to_bytes(4, "little")
 
 
@@ -33,19 +36,39 @@ class WordEncoder(dict):
 
     The byte-level vocabulary never joins a token across the start of white
     space, so a text is the sum of its words, each with the space before it;
-    words that come again are looked up.
+    words that come again are looked up. New words are encoded many at a time, as
+    one text, and told apart by the number of bytes that each token stands for.
     """
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        vocabulary = self.tokenizer.get_vocab()
+        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, i in vocabulary.items():  # one character for each byte
+            self.sizes[i] = len(token)
         self.uneven = re.compile(r"\s\s|[^\S ]| $")
+        # The vocabulary doesn't count the separators U+001C to U+001F as white space.
+        self.word = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+$")
+
+    def encoded(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def fill(self, words: set[str]) -> None:
-        new = [w for w in words if w not in self]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self[word] = np.array(found.ids, "<u4").tobytes()
+        new = words.difference(self)
+        # Only a word between white space and a visible end can stand next to others.
+        alone = [w for w in new if not w[0].isspace() or w[-1].isspace() or w[0] in "\x1c\x1d\x1e\x1f"]
+        self.update(zip(alone, (ids.tobytes() for ids in self.encoded(alone)), strict=True))
+        joined = list(new.difference(alone))
+        groups = [joined[i : i + JOINED_WORDS] for i in range(0, len(joined), JOINED_WORDS)]
+        texts = ["".join(g) for g in groups]
+        for group, text, ids in zip(groups, texts, self.encoded(texts), strict=True):
+            sizes = map(len, group) if text.isascii() else [len(w.encode()) for w in group]
+            ends = np.fromiter(accumulate(sizes), np.int64, len(group))
+            stops = (4 * np.searchsorted(np.cumsum(self.sizes[ids]), ends, "right")).tolist()
+            raw = ids.tobytes()
+            self.update(zip(group, map(raw.__getitem__, map(slice, [0, *stops], stops)), strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self) > KEPT_WORDS:
@@ -58,7 +81,7 @@ class WordEncoder(dict):
         if not text:
             return []
         if self.uneven.search(text):
-            return re.findall(r"\s*\S+|\s+$", text)
+            return self.word.findall(text)
         first, *rest = text.split(" ")
         return ([first] if first else []) + [" " + w for w in rest]
 
