@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from castbook.operators.credits import invalid_years, valid_years
+from castbook.sources.shared import RoundTables
 
 
 def most_frequent_year(counts: DataFrame, key: str, name: str) -> DataFrame:
@@ -44,7 +45,9 @@ def predict_years(unknown: DataFrame, known: DataFrame, memberships: DataFrame)
     year``; ``memberships`` is distinct ``(actor, title)`` of all credits.
     """
     per_title, per_actor, median = fit_year_model(known)
-    title_year = most_frequent_year(per_title, "title", "title_year")
+    # Written first, so that Spark can split a title with very many credits in the joins.
+    models = RoundTables(known.sparkSession, "year-models")
+    title_year = models.keep_forever(most_frequent_year(per_title, "title", "title_year"), "by-title")
     wanted = unknown.select("title").distinct().join(title_year, "title", "left_anti")
     cast_counts = (
         memberships.join(wanted, "title", "left_semi")
@@ -52,7 +55,7 @@ def predict_years(unknown: DataFrame, known: DataFrame, memberships: DataFrame)
         .groupBy("title", "year")
         .agg(F.sum("n").alias("n"))
     )
-    cast_year = most_frequent_year(cast_counts, "title", "cast_year")
+    cast_year = models.keep_forever(most_frequent_year(cast_counts, "title", "cast_year"), "by-cast")
     overall = median.select(F.col("overall_year").cast("int")).scalar()
     predicted = unknown.join(title_year, "title", "left").join(cast_year, "title", "left")
     return predicted.select(

@@ -112,7 +112,8 @@ def titles_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.distinct_per_year(_credits(spark, tables_dir))
+    """Lines that landed twice don't change the sketches, so they aren't removed first."""
+    return approx.distinct_per_year(landed.credit_fields(_lines(spark, tables_dir)))
 
 
 # ----------------------------------------------------------------- per actor

@@ -72,20 +72,18 @@ def classified_lines(lines: DataFrame) -> DataFrame:
 
     Columns: file_name, byte_offset, copies (stored rows of the line),
     first_landed_at, kept (three fields) and valid_year (kept with a valid
-    32-bit year). Feeds the monitoring jobs.
+    32-bit year). Feeds the monitoring jobs. Lines are judged as they are read,
+    so their text isn't shuffled.
     """
-    per_line = lines.groupBy(*LINE_KEY, "value").agg(
+    kept = field_count("value") == 3
+    judged = lines.select(
+        *LINE_KEY, "landed_at", kept.alias("kept"), (kept & is_int32(last_field("value"))).alias("valid_year")
+    )
+    per_line = judged.groupBy(*LINE_KEY, "kept", "valid_year").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("landed_at").alias("first_landed_at"),
     )
-    kept = field_count("value") == 3
-    return per_line.select(
-        *LINE_KEY,
-        "copies",
-        "first_landed_at",
-        kept.alias("kept"),
-        (kept & is_int32(last_field("value"))).alias("valid_year"),
-    )
+    return per_line.select(*LINE_KEY, "copies", "first_landed_at", "kept", "valid_year")
 
 
 # Reference SQL (DuckDB) for the views above, over a table ``credit_lines``.

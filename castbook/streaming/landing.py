@@ -88,7 +88,9 @@ class ResultTable:
         return latest.drop("_r", "_batch")
 
 
-def _run(query_df: DataFrame, table: ResultTable, checkpoint: str, mode: str = "update") -> None:
+def _run(query_df: DataFrame, table: ResultTable, checkpoint: str, mode: str = "update") -> DataFrame:
+    """Takes in all landed files; returns the result table, empty if none has landed yet."""
+
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch, batch_id)
 
@@ -100,6 +102,8 @@ def _run(query_df: DataFrame, table: ResultTable, checkpoint: str, mode: str = "
         .start()
     )
     q.awaitTermination()
+    latest = table.read()
+    return table.spark.createDataFrame([], query_df.schema) if latest is None else latest
 
 
 def streaming_actor_counts(spark: SparkSession, source: str, root: str) -> DataFrame:
@@ -108,8 +112,7 @@ def streaming_actor_counts(spark: SparkSession, source: str, root: str) -> DataF
         F.count(F.lit(1)).alias("credit_count")
     )
     table = ResultTable(spark, f"{root}/result", ["actor"])
-    _run(counts, table, f"{root}/checkpoint")
-    return table.read()
+    return _run(counts, table, f"{root}/checkpoint")
 
 
 def streaming_top_actors(spark: SparkSession, source: str, root: str, k: int = 100) -> DataFrame:
@@ -164,8 +167,7 @@ def streaming_cast_lists(spark: SparkSession, source: str, root: str) -> DataFra
     named = lines.select("title", display_name("actor").alias("display_name"))
     counts = named.groupBy("title", "display_name").agg(F.count(F.lit(1)).alias("n"))
     table = ResultTable(spark, f"{root}/name-counts", ["title", "display_name"])
-    _run(counts, table, f"{root}/checkpoint")
-    return expand_cast_counts(table.read())
+    return expand_cast_counts(_run(counts, table, f"{root}/checkpoint"))
 
 
 def expand_cast_counts(counts: DataFrame) -> DataFrame:
@@ -185,7 +187,7 @@ def streaming_credits_per_year(spark: SparkSession, source: str, root: str) -> t
     valid = lines.where(is_int32("year_raw")).select(parse_int32("year_raw").alias("year"))
     counts = valid.groupBy("year").agg(F.count(F.lit(1)).alias("credit_count"))
     table = ResultTable(spark, f"{root}/result", ["year"])
-    _run(counts, table, f"{root}/checkpoint")
+    per_year = _run(counts, table, f"{root}/checkpoint")
 
     bad = new_credit_lines(landing_stream(spark, source)).where(~is_int32("year_raw"))
     q = (
@@ -197,4 +199,6 @@ def streaming_credits_per_year(spark: SparkSession, source: str, root: str) -> t
         .start()
     )
     q.awaitTermination()
-    return table.read(), spark.read.parquet(f"{root}/quarantine")
+    if not path_exists(spark, f"{root}/quarantine"):
+        return per_year, spark.createDataFrame([], bad.schema)
+    return per_year, spark.read.schema(bad.schema).parquet(f"{root}/quarantine")

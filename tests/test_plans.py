@@ -50,3 +50,12 @@ def test_latest_version_limits_before_shuffle(spark, small_tables):
     limits = [line for line in text.splitlines() if "WindowGroupLimit" in line]
     assert any(line.rstrip().endswith("Partial") for line in limits)
     assert any(line.rstrip().endswith("Final") for line in limits)
+
+
+def test_monitoring_shuffles_no_line_text(spark, small_tables):
+    exchanges = [x for x in plan_text(jobs.ingest_quality_by_file(spark, small_tables)).splitlines() if "Exchange hash" in x]
+    assert exchanges and not any("value" in x for x in exchanges)
+
+
+def test_sketches_need_no_deduplication(spark, small_tables):
+    assert "hashpartitioning(file_name" not in plan_text(jobs.approx_distinct_per_year(spark, small_tables))

@@ -61,3 +61,13 @@ def test_other_streams_equal_batch_jobs(spark, out_dir):
 
     top = landing.streaming_top_actors(spark, source, os.path.join(out_dir, "top"), k=2)
     assert rows(top) == rows(top_k(credits_per_actor(credits), 2, position="rank"))
+
+
+def test_nothing_has_landed_yet(spark, out_dir):
+    source = os.path.join(out_dir, "landing")
+    os.makedirs(source)
+    casts = landing.streaming_cast_lists(spark, source, os.path.join(out_dir, "casts"))
+    assert casts.columns == ["title", "actors"] and casts.isEmpty()
+    per_year, bad = landing.streaming_credits_per_year(spark, source, os.path.join(out_dir, "years"))
+    assert per_year.columns == ["year", "credit_count"] and per_year.isEmpty() and bad.isEmpty()
+    assert landing.streaming_actor_counts(spark, source, os.path.join(out_dir, "actors")).isEmpty()
