@@ -9,13 +9,14 @@ side; each group wastes at most its last few sequences.
 
 from __future__ import annotations
 
+import json
 import os
-import re
 import zlib
-from itertools import accumulate
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,66 +25,24 @@ from castbook.sources.shared import new_output_dir
 
 #: Pieces that one task packs together, on average.
 GROUP_PIECES = 20_000
-#: Encoded words that a task keeps at hand.
-KEPT_WORDS = 300_000
-#: New words that are encoded as one text.
-JOINED_WORDS = 100
+#: What the vocabulary takes as a word; no token reaches across two.
+WORDS = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 END = (0).to_bytes(4, "little")
 
 
-class WordEncoder(dict):
-    """Token ids of texts, as little-endian 32-bit numbers.
-
-    The byte-level vocabulary never joins a token across the start of white
-    space, so a text is the sum of its words, each with the space before it;
-    words that come again are looked up. New words are encoded many at a time, as
-    one text, and told apart by the number of bytes that each token stands for.
-    """
-
-    def __init__(self, tokenizer_file: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        vocabulary = self.tokenizer.get_vocab()
-        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        for token, i in vocabulary.items():  # one character for each byte
-            self.sizes[i] = len(token)
-        self.uneven = re.compile(r"\s\s|[^\S ]| $")
-        # The vocabulary doesn't count the separators U+001C to U+001F as white space.
-        self.word = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+$")
-
-    def encoded(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def fill(self, words: set[str]) -> None:
-        new = words.difference(self)
-        # Only a word between white space and a visible end can stand next to others.
-        alone = [w for w in new if not w[0].isspace() or w[-1].isspace() or w[0] in "\x1c\x1d\x1e\x1f"]
-        self.update(zip(alone, (ids.tobytes() for ids in self.encoded(alone)), strict=True))
-        joined = list(new.difference(alone))
-        groups = [joined[i : i + JOINED_WORDS] for i in range(0, len(joined), JOINED_WORDS)]
-        texts = ["".join(g) for g in groups]
-        for group, text, ids in zip(groups, texts, self.encoded(texts), strict=True):
-            sizes = map(len, group) if text.isascii() else [len(w.encode()) for w in group]
-            ends = np.fromiter(accumulate(sizes), np.int64, len(group))
-            stops = (4 * np.searchsorted(np.cumsum(self.sizes[ids]), ends, "right")).tolist()
-            raw = ids.tobytes()
-            self.update(zip(group, map(raw.__getitem__, map(slice, [0, *stops], stops)), strict=True))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self) > KEPT_WORDS:
-            self.clear()
-        split = [self.pieces(t) for t in texts]
-        self.fill(set().union(*split))
-        return [b"".join(map(self.__getitem__, words)) for words in split]
-
-    def pieces(self, text: str) -> list[str]:
-        if not text:
-            return []
-        if self.uneven.search(text):
-            return self.word.findall(text)
-        first, *rest = text.split(" ")
-        return ([first] if first else []) + [" " + w for w in rest]
+@lru_cache(1)
+def encoding(tokenizer_file: str) -> tiktoken.Encoding:
+    """The byte-level vocabulary of a tokenizer file, kept for the process's next
+    tasks. Its ids rank the merges, so they serve a faster encoder as they are."""
+    with open(tokenizer_file, encoding="utf-8") as f:
+        spec = json.load(f)
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    # The file writes a visible Latin-1 byte as that character, the others as U+0100 and on.
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    byte_of = {chr(b): b for b in visible}
+    byte_of |= {chr(0x100 + i): b for i, b in enumerate(sorted(set(range(256)) - set(visible)))}
+    ranks = {bytes(map(byte_of.__getitem__, t)): i for t, i in spec["model"]["vocab"].items() if t not in special}
+    return tiktoken.Encoding("vocabulary", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
 def token_pieces(docs: DataFrame, id_col: str, text_col: str, tokenizer_file: str, most_tokens: int) -> DataFrame:
@@ -92,14 +51,13 @@ def token_pieces(docs: DataFrame, id_col: str, text_col: str, tokenizer_file: st
     holds little-endian unsigned 32-bit numbers and ends with id 0."""
 
     def cut(batches):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder = WordEncoder(tokenizer_file)
+        encode = encoding(tokenizer_file).encode_to_numpy
         for whole in batches:
             for at in range(0, len(whole), 500):
                 batch = whole.slice(at, 500)
                 of, rows = [], []
-                for i, ids in enumerate(encoder.encode([t or "" for t in batch.column(1).to_pylist()])):
-                    ids += END
+                for i, text in enumerate(batch.column(1).to_pylist()):
+                    ids = encode(text or "", allowed_special="all").astype("<u4").tobytes() + END
                     n, start, piece = len(ids) // 4, 0, 0
                     stop = n % most_tokens or most_tokens
                     while start < n:

@@ -151,11 +151,15 @@ def test_packing_keeps_all_tokens(docs, no_docs):
     assert packing.pack_documents(no_docs, file).count() == 0
 
 
-def test_tokens_around_uneven_space():
-    encoder = packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    texts = ["a  b", " a", "a ", "a\n b", "a\n\nb c\t", "it's  a b 　c", "\n", "", "a b"]
-    want = [np.array(encoder.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
-    assert encoder.encode(texts) == want
+def test_token_ids_of_uneven_texts():
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer, encode = Tokenizer.from_file(file), packing.encoding(file).encode_to_numpy
+    texts = ["a  b", " a", "a ", "a\n b", "a\n\nb c\t", "it's  a b \u3000c", "\n", "", "a b", "a\x1cb \x1d c", "\x85q", "\x00\x0b",
+             "\u00bd \u0663 e\u0301", "I'LL don't '", "<|endoftext|>a", " " * 5000 + "b", "ab1" * 2000]
+    for text in texts:
+        assert encode(text, allowed_special="all").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_archives_round_trip(spark, out_dir):
