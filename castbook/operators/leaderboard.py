@@ -9,9 +9,12 @@ them.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from castbook.functions import utc_day
 from castbook.sources.landed import PARSED_CREDITS_SQL
 from castbook.sources.saved_counts import SAVED_COUNTS_CTES, SAVED_COUNTS_SQL
 
@@ -47,22 +50,47 @@ def top_k(counts: DataFrame, k: int = 100, position: str = "position") -> DataFr
     return numbered.select(position, "credit_count", "actor")
 
 
-def with_dense_rank(counts: DataFrame) -> DataFrame:
-    """Leaderboard rows with ``rank``, the dense rank of the count (highest is 1).
+def count_ranks(counts: DataFrame, count_column: str = "credit_count", rank: str = "rank") -> DataFrame:
+    """(count, rank): the dense rank of every distinct count above 0, the highest being 1.
 
-    Ranks are computed over the distinct count values only. Counts of distinct
+    Counts of distinct
     actors sum to the number of credits N, so there are at most sqrt(2N)
     distinct values (about 775,000 for 3e11 credits): that table is safely
     broadcast to every task, and the ranking window over it is small.
     """
-    values = counts.select("credit_count").distinct()
-    ranked = values.withColumn(
-        "rank", F.row_number().over(Window.orderBy(F.col("credit_count").desc()))
-    )
-    joined = counts.join(F.broadcast(ranked), "credit_count")
+    values = counts.where(F.col(count_column) > 0).select(count_column).distinct()
+    return values.withColumn(rank, F.row_number().over(Window.orderBy(F.col(count_column).desc())))
+
+
+def with_dense_rank(counts: DataFrame) -> DataFrame:
+    """Leaderboard rows with ``rank``, the dense rank of the count (highest is 1)."""
+    joined = counts.join(F.broadcast(count_ranks(counts)), "credit_count")
     return joined.select("rank", "credit_count", "actor").orderBy(*leaderboard_order())
 
 
+def counts_before(first_landed: DataFrame, day: datetime.date | None = None) -> DataFrame:
+    """(actor, credit_count, previous_count): credits now, and those that landed before ``day``.
+
+    ``first_landed`` has actor and first_landed_at per credit. Without ``day``
+    it is the latest UTC day among them. Credits are counted per actor and day
+    first, so the latest day comes from the small table.
+    """
+    per_day = first_landed.groupBy("actor", utc_day("first_landed_at").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    since = F.lit(day) if day else per_day.select(F.max("day")).scalar()
+    return per_day.withColumn("before", F.col("day") < since).groupBy("actor").agg(
+        F.sum("n").alias("credit_count"), F.sum(F.when(F.col("before"), F.col("n")).otherwise(0)).alias("previous_count"))
+
+
+def rank_changes(counts: DataFrame) -> DataFrame:
+    """Every actor's rank and count now and before; ``counts`` as from :func:`counts_before`.
+
+    An actor without earlier credits has no previous rank.
+    """
+    now, before = count_ranks(counts), count_ranks(counts, "previous_count", "previous_rank")
+    joined = counts.join(F.broadcast(now), "credit_count").join(F.broadcast(before), "previous_count", "left")
+    return joined.select("actor", "rank", "credit_count", "previous_rank", "previous_count")
+
+
 def shard_of(count: Column | str, shards: int) -> Column:
     """|count * 127| mod shards in 64 bits, so equal counts always share a shard."""
     c = F.col(count) if isinstance(count, str) else count
@@ -95,6 +123,22 @@ SELECT CAST(dense_rank() OVER (ORDER BY credit_count DESC) AS INTEGER) AS rank,
 FROM (SELECT actor, count(*) AS credit_count FROM credits GROUP BY actor)
 ORDER BY credit_count DESC, actor"""
 
+LEADERBOARD_CHANGES_SQL = PARSED_CREDITS_SQL + """,
+dated AS (
+  SELECT actor, CAST(timezone('UTC', first_landed_at) AS DATE) AS day
+  FROM credits JOIN lines USING (file_name, byte_offset)
+),
+counts AS (
+  SELECT actor, count(*) AS credit_count,
+         count(*) FILTER (WHERE day < (SELECT max(day) FROM dated)) AS previous_count
+  FROM dated GROUP BY actor
+)
+SELECT actor, CAST(dense_rank() OVER (ORDER BY credit_count DESC) AS INTEGER) AS rank, credit_count,
+       CASE WHEN previous_count > 0
+            THEN CAST(dense_rank() OVER (ORDER BY previous_count DESC) AS INTEGER) END AS previous_rank,
+       previous_count
+FROM counts"""
+
 SHARDED_LEADERBOARD_EXPORT_SQL = PARSED_CREDITS_SQL + """
 SELECT CAST(abs(credit_count * 127) % 4 AS INTEGER) AS shard, credit_count, actor
 FROM (SELECT actor, count(*) AS credit_count FROM credits GROUP BY actor)

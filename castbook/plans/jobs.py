@@ -8,6 +8,8 @@ and return what they read back from it.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,16 +92,12 @@ def credits_per_year_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credit rows per valid year; invalid years are quarantined, not fatal.
 
     Writes the quarantine table and the ``year<TAB>count`` report, and returns
-    the report read back. The parsed credits feed both writes, so they are
-    persisted for the two (a lost executor's part is recomputed).
+    the report read back. Each is a pass of its own: all fields of the few bad
+    rows, and only the years of the others.
     """
-    parsed = _credits(spark, tables_dir).persist()
-    try:
-        _write_table(spark, credits.invalid_years(parsed), "bad-years")
-        out = new_output_dir(spark, "credits-per-year-valid")
-        reports.write_year_report(credits.credits_per_year(parsed.select("year_raw"), strict=False), out)
-    finally:
-        parsed.unpersist()
+    bad_year_quarantine(spark, tables_dir)
+    out = new_output_dir(spark, "credits-per-year-valid")
+    reports.write_year_report(credits.credits_per_year(_credits(spark, tables_dir, "year_raw"), strict=False), out)
     return reports.read_year_report(spark, out)
 
 
@@ -175,6 +173,12 @@ def leaderboard_with_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return leaderboard.with_dense_rank(counts)
 
 
+def leaderboard_changes(spark: SparkSession, tables_dir: str, day: datetime.date | None = None) -> DataFrame:
+    """What the credits that first landed on ``day`` (the latest, by default) or later changed on the leaderboard."""
+    counts = leaderboard.counts_before(landed.first_landed_credits(_lines(spark, tables_dir), ["actor"]), day)
+    return leaderboard.rank_changes(_write_table(spark, counts, "actor-counts-before"))
+
+
 def sharded_leaderboard_export(spark: SparkSession, tables_dir: str, shards: int = 4) -> DataFrame:
     """The leaderboard written as ``shards`` ordered shards; returns them read back."""
     out = new_output_dir(spark, "sharded-leaderboard")
@@ -323,6 +327,17 @@ def current_credit_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _write_table(spark, _current_rows(spark, tables_dir), "current-credit-rows")
 
 
+def credit_feed_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state of every credit of the feed, written as a table."""
+    return _write_table(spark, feed.history(tables.credit_rows(spark, tables_dir)), "credit-feed-history")
+
+
+def reconcile_lines_with_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed credits against the current feed, film by film, over valid years."""
+    lines = credits.valid_years(_credits(spark, tables_dir))
+    return feed.reconcile(lines, credits.valid_years(_current_rows(spark, tables_dir)))
+
+
 def credits_per_actor_from_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return credits.credits_per_actor(_current_rows(spark, tables_dir))
 

@@ -36,18 +36,18 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def credit_fields(lines: DataFrame, fields: Sequence[str] = CREDIT_FIELDS) -> DataFrame:
+def credit_fields(lines: DataFrame, fields: Sequence[str] = CREDIT_FIELDS, *others: str) -> DataFrame:
     """Lines with exactly three fields, cut into the chosen fields; no deduplication.
 
     Returns ``file_name, byte_offset`` and the requested subset of
-    ``actor, title, year_raw``, verbatim.
+    ``actor, title, year_raw``, verbatim, then the columns named in ``others``.
     """
     unknown = set(fields) - set(CREDIT_FIELDS)
     if unknown:
         raise ValueError(f"unknown credit fields: {sorted(unknown)}")
     cut = {"actor": first_field("value"), "title": second_field("value"), "year_raw": last_field("value")}
     kept = lines.where(field_count("value") == 3)
-    return kept.select(*LINE_KEY, *[cut[name].alias(name) for name in fields])
+    return kept.select(*LINE_KEY, *[cut[name].alias(name) for name in fields], *others)
 
 
 def parsed_credits(lines: DataFrame, fields: Sequence[str] = CREDIT_FIELDS) -> DataFrame:
@@ -61,6 +61,12 @@ def parsed_credits(lines: DataFrame, fields: Sequence[str] = CREDIT_FIELDS) -> D
     return credit_fields(lines, fields).distinct()
 
 
+def first_landed_credits(lines: DataFrame, fields: Sequence[str] = CREDIT_FIELDS) -> DataFrame:
+    """:func:`parsed_credits` with ``first_landed_at``, the earliest landing of each line."""
+    found = credit_fields(lines, fields, "landed_at")
+    return found.groupBy(*LINE_KEY, *fields).agg(F.min("landed_at").alias("first_landed_at"))
+
+
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """Lines that ingest drops: file_name, byte_offset, value, field_count (not 3)."""
     counted = lines.select(*LINE_KEY, "value", field_count("value").alias("field_count"))

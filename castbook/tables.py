@@ -3,12 +3,7 @@
 Each table is stored as ``<folder>/<name>.parquet``. Only the columns a job
 names are read, so the Parquet scan prunes the rest.
 
-A Parquet file is split by row groups, so a file written as one row group is
-read by a single task however large it is, and every step up to the first
-shuffle would run on one core. :func:`spread` spreads such a scan over the
-session's task slots with a round-robin repartition; a scan that already has
-at least as many splits as slots (any large, well-written table) is left
-untouched and pays nothing.
+A Parquet file is split by row groups, so write large tables with many of them.
 """
 
 from __future__ import annotations
@@ -28,17 +23,9 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """``df`` repartitioned round-robin over all task slots if it has fewer splits."""
-    slots = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str, columns=None) -> DataFrame:
     df = spark.read.parquet(table_path(tables_dir, name))
-    return spread(spark, df.select(*columns) if columns else df)
+    return df.select(*columns) if columns else df
 
 
 def credit_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -51,6 +51,9 @@ CASES = {
     "suspect_files": (jobs.suspect_files, monitoring.SUSPECT_FILES_SQL),
     "late_credit_share_per_year": (jobs.late_credit_share_per_year, monitoring.LATE_CREDIT_SHARE_PER_YEAR_SQL),
     "current_credit_rows": (jobs.current_credit_rows, feed.CURRENT_CREDIT_ROWS_SQL),
+    "credit_feed_history": (jobs.credit_feed_history, feed.CREDIT_FEED_HISTORY_SQL),
+    "reconcile_lines_with_feed": (jobs.reconcile_lines_with_feed, feed.RECONCILE_LINES_WITH_FEED_SQL),
+    "leaderboard_changes": (jobs.leaderboard_changes, leaderboard.LEADERBOARD_CHANGES_SQL),
     "credits_per_actor_from_rows": (jobs.credits_per_actor_from_rows, feed.CREDITS_PER_ACTOR_FROM_ROWS_SQL),
     "cast_by_title_from_rows": (jobs.cast_by_title_from_rows, feed.CAST_BY_TITLE_FROM_ROWS_SQL),
     "combined_credits": (jobs.combined_credits, feed.COMBINED_CREDITS_SQL),
