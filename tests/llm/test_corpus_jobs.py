@@ -99,6 +99,27 @@ def test_repeated_lines(spark):
     assert [got[i].text for i in (1, 2, 3, 4)] == [block, "", "alone\nfirst line", None]
 
 
+@pytest.mark.parametrize("least", [2, 3])
+def test_every_repeated_run_of_lines_goes(spark, least):
+    rng = random.Random(11)
+    texts = ["\n".join(rng.choices(WORDS[:12], k=rng.randrange(12))) + rng.choice(["", "\n"]) for _ in range(60)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = by_id(line_dedup.remove_repeated_lines(rows, least_lines=least).collect())
+    seen = set()
+    for doc, text in enumerate(texts):
+        lines = text.splitlines(keepends=True)
+        runs = [tuple(x.rstrip("\n") for x in lines[i : i + least]) for i in range(len(lines) - least + 1)]
+        gone = {i + k for i, run in enumerate(runs) if run in seen or run in runs[: max(0, i - least + 1)] for k in range(least)}
+        seen.update(runs)
+        assert got[doc].text == "".join(x for i, x in enumerate(lines) if i not in gone)
+
+
+def test_runs_of_lines_that_share_a_hash_stay(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "run_hashes", lambda lines, length: np.zeros(len(lines) - length + 1, np.uint64))
+    rows = spark.createDataFrame([(1, "a\nb"), (2, "c\nd"), (3, "a\nb")], "doc_id long, text string")
+    assert {r.text for r in line_dedup.remove_repeated_lines(rows).collect()} == {"a\nb", "c\nd"}
+
+
 def test_near_duplicates(docs, texts, no_docs):
     got = near_dedup.near_duplicates(docs, shingle_words=3, percent=85).collect()
     assert len(got) == docs.count()
