@@ -101,8 +101,8 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     ``least_chunk`` (32 or more) and ``bits`` set the chunk size, on average
     least_chunk + 2**bits bytes; runs of repeated chunks under ``least_run``
-    bytes stay, since a few common words repeat by chance. Columns as in
-    :func:`keep_text_rest`. Null text stays null, empty text stays empty. A
+    bytes stay, since a few common words repeat by chance, but a document that is
+    repeated as a whole goes, however short. Columns as in :func:`keep_text_rest`. Null text stays null, empty text stays empty. A
     null id comes after all others; copies that only such documents share, or
     only rows with one and the same id, all stay.
     """

@@ -53,9 +53,10 @@ def keep_text_rest(docs: DataFrame, spans: DataFrame, id_col: str, text_col: str
 
     ``spans`` has rows (id, text_key, start, stop): byte positions in the
     document with that id and ``xxhash64`` of its text. Touching spans are one
-    run, and runs under ``least`` bytes stay. The result has the columns of
-    ``docs``, the text replaced (null stays null), and n_bytes (size before),
-    n_removed and n_spans, which replace input columns of those names.
+    run, and runs under ``least`` bytes stay, unless they are the whole text. The
+    result has the columns of ``docs``, the text replaced (null stays null), and
+    n_bytes (size before), n_removed and n_spans, which replace input columns of
+    those names.
     ``as_bytes`` returns the text as binary, for cuts inside a character.
     """
     stats = ["n_bytes", "n_removed", "n_spans"]
@@ -76,7 +77,7 @@ def keep_text_rest(docs: DataFrame, spans: DataFrame, id_col: str, text_col: str
             valid = batch.column(at).is_valid().to_pylist()
             for i, found in enumerate(batch.column(len(names)).to_pylist()):
                 lo, hi = int(bounds[i]), int(bounds[i + 1])
-                runs = merged_spans([(s["start"], s["stop"]) for s in found or ()], least)
+                runs = merged_spans([(s["start"], s["stop"]) for s in found or ()], min(least, hi - lo))
                 parts, last = [], lo
                 for a, b in runs:
                     parts.append(raw[last : lo + a])

@@ -92,6 +92,16 @@ def test_repeated_passages_keep_one_copy(docs, no_docs):
     assert [middle in chunks[i].text for i in range(20, 26)] == [True] + [False] * 5
 
 
+def test_copies_of_short_documents_go(spark):
+    long = prose("long", 60)
+    twice = "Two chunks make up this short text, 60 bytes or more in all é."
+    texts = ["Not found.", "Not found.", "Not found. Sorry.", twice, twice, long + twice[:40], ""]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = by_id(chunk_dedup.remove_repeated_chunks(rows).collect())
+    assert [got[i].text for i in range(7)] == [texts[0], "", texts[2], twice, "", texts[5], ""]
+    assert (got[1].n_removed, got[1].n_spans) == (10, 1)
+
+
 def test_repeated_lines(spark):
     block = "first line\nsecond line\nthird line\nfourth line"
     rows = [(1, block), (2, block), (3, "alone\n" + "first line"), (4, None)]
