@@ -3,8 +3,8 @@
 Each run of k tokens gets a hash; of every w hashes in a row the smallest is
 kept, of equal ones the rightmost, together with its place. Two texts that have
 k + w - 1 tokens in a row in common therefore have a kept hash in common.
-Tokens are words, or characters in texts under SHORT_TEXT characters, which
-have too few words to tell them apart.
+Tokens are words in texts of any length, so a short text and a longer one that
+holds it can be compared. In scripts written without spaces each character is one.
 """
 
 from __future__ import annotations
@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 from castbook.llm.common import table
 
-SHORT_TEXT = 200
+SPACE = r" \t\n\x0B\f\r"
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese characters.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+TOKEN = f"[^{SPACE}{UNSPACED}]+|[{UNSPACED}]"
 #: Neighbouring documents are looked up within this many ranges of ids.
 RANGES = 4096
 PLACES = (1 << 31) - 1
@@ -23,9 +26,9 @@ PLACES = (1 << 31) - 1
 def winnowed(text: Column, k: int = 3, window: int = 8) -> Column:
     """The kept hashes as an array of longs, in order of place: 32 bits of hash
     above 31 bits that fall as the place grows. Null reads as empty; a text of
-    fewer than ``k`` tokens has one hash, an empty one has none."""
+    fewer than ``k`` tokens has one hash, one without any has none."""
     text = F.coalesce(text, F.lit(""))
-    tokens = F.when(F.length(text) < SHORT_TEXT, F.split(text, "")).otherwise(F.split(F.btrim(text, F.lit(" \t\n\x0b\f\r")), "[ \\t\\n\\x0B\\f\\r]+"))
+    tokens = F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0))
 
     def grams(t: Column) -> Column:
         last = F.greatest(F.size(t) - F.lit(k), F.lit(0))
@@ -38,7 +41,7 @@ def winnowed(text: Column, k: int = 3, window: int = 8) -> Column:
 
     # A lambda's argument is computed once for all its uses.
     once = lambda value, f: F.get(F.transform(F.array(value), f), 0)
-    return F.when(text == "", F.array().cast("array<long>")).otherwise(once(tokens, lambda t: once(grams(t), minima)))
+    return F.when(F.btrim(text, F.lit(" \t\n\x0b\f\r")) == "", F.array().cast("array<long>")).otherwise(once(tokens, lambda t: once(grams(t), minima)))
 
 
 def hashes(kept: Column) -> Column:

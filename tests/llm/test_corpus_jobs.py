@@ -223,6 +223,16 @@ def test_winnowing_keeps_the_rightmost_smallest(spark, texts):
     assert same == list(range(same[0], same[-1] + 1, 2))  # of equal hashes the rightmost in each window
 
 
+def test_short_texts_are_like_longer_ones_that_hold_them(spark):
+    short = prose("short", 28)
+    unspaced = "".join(random.Random(4).choices([chr(0x4E00 + i) for i in range(900)], k=150))
+    pairs = [(short, f"{short} {prose('more', 12)}"), (unspaced, unspaced + unspaced[::-1][:100]), (" \n ", "")]
+    assert all(len(a) < 200 <= len(b) for a, b in pairs[:2])
+    kept = [winnowing.winnowed(F.col(c)) for c in ("a", "b")]
+    got = [r[0] for r in spark.createDataFrame(pairs, "a string, b string").select(winnowing.likeness(*kept)).collect()]
+    assert min(got[:2]) > 0.4 and got[2] == 1
+
+
 def test_next_row_by_id(spark):
     rows = spark.createDataFrame([(i, str(i)) for i in (5, -3, 70_000, 9)], "doc_id long, text string")
     got = {r.doc_id: r.next_text for r in winnowing.with_next(rows, "doc_id", ["text"]).collect()}
