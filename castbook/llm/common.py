@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +37,48 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def text_blocks(bounds: np.ndarray, most: int = 2_000_000):
+    """(first, last) of neighbouring values that hold up to ``most`` bytes together; a longer value is alone."""
+    first = 0
+    while first < len(bounds) - 1:
+        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + most, "right")) - 1)
+        yield first, last
+        first = last
+
+
+def token_spans(data: np.ndarray, bounds: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(starts, ends, class) of the longest runs of bytes of one class. Class 0 is
+    left out, and no run crosses the ``bounds`` of texts."""
+    of = classes[data]
+    cut = np.concatenate([np.ones(min(1, len(data)), bool), of[1:] != of[:-1]])
+    cut[bounds[bounds < len(data)]] = True
+    starts = np.flatnonzero(cut)
+    ends = np.append(starts[1:], len(data))[: len(starts)]
+    kept = of[starts] > 0
+    return starts[kept], ends[kept], of[starts[kept]]
+
+
+def powers(base: int, n: int) -> np.ndarray:
+    found = np.full(n, base % (1 << 64), np.uint64)
+    found[:1] = 1
+    return np.cumprod(found, dtype=np.uint64)
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
+    """A 64-bit hash of the bytes of each span: a polynomial over random numbers for
+    the 256 bytes. It can't tell some very long spans apart, so these are hashed by themselves."""
+    odd = 0x9E3779B97F4A7C15
+    values = np.random.default_rng(seed).integers(1, 1 << 63, 256).astype(np.uint64)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(values[data] * powers(odd, len(data)), out=sums[1:])
+    h = (sums[ends] - sums[starts]) * powers(pow(odd, -1, 1 << 64), len(data) + 1)[starts]
+    h ^= h >> np.uint64(32)
+    h *= np.uint64(0xD6E8FEB86659FD93)
+    for i in np.flatnonzero(ends - starts > 500):
+        h[i] = xxhash.xxh3_64_intdigest(data[starts[i] : ends[i]].tobytes(), seed)
+    return h
+
+
 def merged_spans(spans: list[tuple[int, int]], least: int = 1) -> list[tuple[int, int]]:
     """(start, end) pairs as maximal runs in order; runs shorter than ``least`` are left out."""
     runs: list[list[int]] = []
