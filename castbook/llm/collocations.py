@@ -7,10 +7,11 @@ words are a subtree; a prefix with too many suffixes is extended by a word until
 part is within a budget, and prefixes are grouped into tasks of about that size. Every
 group is built by itself, by sorting.
 
-Only what can matter gets that far. A phrase is at most as frequent as the words and
-pairs in it, so text is read as numbers, one for each word and language, and breaks
-wherever a word or a pair is too rare. The frequent ones are looked up in bitmaps of
-fixed size, which may pass a rare one, but never stop a frequent one.
+Only what can matter gets that far. A phrase is at most as frequent as the words, pairs
+and triples in it, so text is read as numbers, one for each word and language, and
+suffixes end where one of these is too rare. To know which are, their hashes are counted
+in CELLS cells, and a bitmap of the cells that reach the least count is sent to all
+tasks. It may pass a rare one that shares a cell, but never stops a frequent one.
 """
 
 from __future__ import annotations
@@ -26,8 +27,9 @@ from castbook.sources.shared import RoundTables
 MOST_WORDS = 5
 #: Suffixes that one task builds a subtree of, on average.
 BUDGET = 250_000
-#: Bits of each bitmap of frequent words or pairs.
-CELLS = 1 << 26
+#: Bits of each bitmap of frequent words, pairs or triples, and of one of its parts.
+CELLS = 1 << 28
+PART = 1 << 22
 #: Words, pairs or suffixes counted together before they leave a task.
 TOGETHER = 1_000_000
 CODES = [f"c{i}" for i in range(1, MOST_WORDS + 1)]
@@ -60,8 +62,18 @@ def read_words(docs: DataFrame, text_col: str, lang_col: str, seed: int) -> Data
     """Two kinds of rows: (codes) of some neighbouring texts, as bytes, and (lang,
     word, code, n) for the different words in them."""
 
+    names = ["codes", "lang", "word", "code", "n"]
+
+    def vocabulary(held: list[tuple]) -> pa.RecordBatch:
+        codes, n = (np.concatenate([h[i] for h in held]) for i in (0, 1))
+        langs, words = (pa.concat_arrays([h[i] for h in held]) for i in (2, 3))
+        codes, at, of = np.unique(codes, return_index=True, return_inverse=True)
+        return pa.RecordBatch.from_arrays(
+            [pa.nulls(len(codes), pa.binary()), langs.take(pa.array(at)), words.take(pa.array(at)), pa.array(codes.view(np.int64)),
+             pa.array(np.bincount(of, n, len(codes)).astype(np.int64))], names=names)
+
     def read(batches):
-        names = ["codes", "lang", "word", "code", "n"]
+        held, size = [], 0
         for batch in batches:
             data, bounds = utf8(batch.column(0))
             langs, keys = batch.column(1), batch.column(2).to_numpy()
@@ -69,36 +81,81 @@ def read_words(docs: DataFrame, text_col: str, lang_col: str, seed: int) -> Data
                 low = bounds[first]
                 part = LOWER[data[low : bounds[last]]]
                 codes, starts, ends, of = coded(part, bounds[first : last + 1] - low, keys[first:last], seed)
-                # A text without a break at its end gets one, since the next begins a new piece.
-                gaps = np.flatnonzero(of[1:] != of[:-1]) + 1
-                blob = np.insert(codes, gaps, 0).tobytes()
+                # The next text begins a new piece.
+                blob = np.insert(codes, np.flatnonzero(of[1:] != of[:-1]) + 1, 0).tobytes()
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([blob], pa.binary()), *(pa.nulls(1, t) for t in (pa.string(), pa.binary(), pa.int64(), pa.int64()))], names=names)
                 words = np.flatnonzero(codes)
                 found, at, n = np.unique(codes[words], return_index=True, return_counts=True)
                 at = words[at]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([blob], pa.binary()), *(pa.nulls(1, t) for t in (pa.string(), pa.binary(), pa.int64(), pa.int64()))], names=names)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.nulls(len(found), pa.binary()), langs.take(pa.array(of[at] + first)), substrings(part, starts[at], ends[at]),
-                     pa.array(found.view(np.int64)), pa.array(n)], names=names)
+                held.append((found, n, langs.take(pa.array(of[at] + first)), substrings(part, starts[at], ends[at])))
+                size += len(found)
+                if size >= TOGETHER:
+                    yield vocabulary(held)
+                    held, size = [], 0
+        if held:
+            yield vocabulary(held)
 
     lang = F.coalesce(F.col(lang_col).cast("string"), F.lit("und"))
     texts = docs.select(F.col(text_col).alias("text"), lang.alias("lang"), F.xxhash64(lang).alias("key"))
     return texts.mapInArrow(read, "codes binary, lang string, word binary, code long, n long")
 
 
-def bitmap(cells: DataFrame) -> np.ndarray:
-    """CELLS bits, set for each value of the only column of ``cells``; 4 KB for each 32,768 of them reach the driver."""
-    place = F.pmod(F.col(cells.columns[0]), F.lit(CELLS)) + 1
-    rows = cells.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    found = np.zeros((CELLS // 32768, 4096), np.uint8)
-    for row in rows.toLocalIterator():
-        found[row.part - 1] = np.frombuffer(row.bits, np.uint8)
+def frequent_cells(blobs: DataFrame, hashes_of, least: int) -> np.ndarray:
+    """A bitmap of CELLS bits, set where ``least`` or more of the hashes that
+    ``hashes_of`` finds in ``blobs`` fall on the same cell."""
+
+    def planes(numbers: np.ndarray) -> bytes:  # the bytes of equal weight together, so that zeros compress well
+        return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+    def numbers(planes: bytes) -> np.ndarray:
+        return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+    def count(batches):
+        held, size = [], 0
+
+        def rows():
+            cells, n = np.unique(np.concatenate(held), return_counts=True)
+            cuts = np.searchsorted(cells, np.arange(0, CELLS + 1, PART))
+            parts = np.flatnonzero(np.diff(cuts))
+            found = [(cells[cuts[i] : cuts[i + 1]] - i * PART, n[cuts[i] : cuts[i + 1]]) for i in parts]
+            return pa.RecordBatch.from_arrays(
+                [pa.array(parts, pa.int32()), pa.array([planes(np.diff(c, prepend=0)) for c, _ in found], pa.binary()),
+                 pa.array([planes(np.minimum(k, least)) for _, k in found], pa.binary())], names=["part", "steps", "n"])
+
+        for batch in batches:
+            for blob in batch.column(0):
+                held.append((hashes_of(np.frombuffer(blob.as_buffer(), np.uint64)) % np.uint64(CELLS)).astype(np.int64))
+                size += len(held[-1])
+                if size >= 2 * TOGETHER:
+                    yield rows()
+                    held, size = [], 0
+        if size:
+            yield rows()
+
+    def add(batches):
+        at, total = None, np.zeros(PART, np.int64)
+        done = lambda: pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), pa.array([np.packbits(total >= least).tobytes()], pa.binary())], names=["part", "bits"])
+        for batch in batches:
+            for part, steps, n in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if part != at:
+                    if at is not None:
+                        yield done()
+                    at, total[:] = part, 0
+                total[np.cumsum(numbers(steps))] += numbers(n)
+        if at is not None:
+            yield done()
+
+    counts = blobs.mapInArrow(count, "part int, steps binary, n binary").repartition("part").sortWithinPartitions("part")
+    found = np.zeros((CELLS // PART, PART // 8), np.uint8)
+    for row in counts.mapInArrow(add, "part int, bits binary").toLocalIterator():
+        found[row.part] = np.frombuffer(row.bits, np.uint8)
     return found.ravel()
 
 
-def in_bitmap(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    cell = (codes % np.uint64(CELLS)).astype(np.int64)
-    return (bits[cell >> 3] >> (cell & 7).astype(np.uint8)) & 1 == 1
+def frequent_in(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    cell = (hashes % np.uint64(CELLS)).astype(np.int64)
+    return (bits[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8)) & 1 == 1
 
 
 def counted(rows: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -109,16 +166,15 @@ def counted(rows: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return rows[first], np.add.reduceat(n, first) if len(first) else n
 
 
-def runs(blobs: DataFrame, cut, width: int) -> DataFrame:
-    """(c1, ..., n): the different rows of ``width`` codes that ``cut`` finds in ``blobs``, counted within each task."""
-    names = [*CODES[:width], "n"]
+def suffixes(blobs: DataFrame, cut) -> DataFrame:
+    """(c1, ..., n): the different suffixes, as rows of codes, that ``cut`` finds in ``blobs``."""
 
     def count(batches):
         held, size = [], 0
 
         def rows():
             found, n = counted(np.concatenate(held), np.ones(size, np.int64))
-            return pa.RecordBatch.from_arrays([*(pa.array(np.ascontiguousarray(c).view(np.int64)) for c in found.T), pa.array(n)], names=names)
+            return pa.RecordBatch.from_arrays([*(pa.array(np.ascontiguousarray(c).view(np.int64)) for c in found.T), pa.array(n)], names=[*CODES, "n"])
 
         for batch in batches:
             for blob in batch.column(0):
@@ -130,8 +186,8 @@ def runs(blobs: DataFrame, cut, width: int) -> DataFrame:
         if size:
             yield rows()
 
-    found = blobs.mapInArrow(count, ", ".join(f"{n} long" for n in names))
-    return found.groupBy(*names[:-1]).agg(F.sum("n").alias("n"))
+    found = blobs.mapInArrow(count, ", ".join(f"{n} long" for n in [*CODES, "n"]))
+    return found.groupBy(*CODES).agg(F.sum("n").alias("n"))
 
 
 def subtrees(leaves: DataFrame, groups: int, prefix: int, least: int) -> DataFrame:
@@ -160,34 +216,46 @@ def subtrees(leaves: DataFrame, groups: int, prefix: int, least: int) -> DataFra
 def frequent_phrases(blobs: DataFrame, words: DataFrame, rounds: RoundTables, least: int) -> DataFrame:
     """(codes, n) for each phrase of 1 to MOST_WORDS words with ``least`` or more occurrences."""
     context = blobs.sparkSession.sparkContext
-    frequent = words.where(F.col("n") >= least)
-    known_words = context.broadcast(bitmap(frequent.select("code")))
-
-    def pairs_of(codes: np.ndarray) -> np.ndarray:
-        known = (codes != 0) & in_bitmap(known_words.value, codes)
-        at = np.flatnonzero(known[:-1] & known[1:])
-        return np.column_stack([codes[at], codes[at + 1]])
-
-    pairs = rounds.keep_forever(runs(blobs, pairs_of, 2).where(F.col("n") >= least), "pairs")
-    known_pairs = context.broadcast(bitmap(pairs.select(F.col("c1").bitwiseXOR(F.shiftrightunsigned("c2", 20)))))
+    known = []  # bitmaps of frequent words, pairs and triples
+
+    def hashes_of(codes: np.ndarray, n: int) -> np.ndarray:
+        """For each word, a hash of the ``n`` from it on."""
+        found = codes[: max(0, len(codes) - n + 1)]
+        for i in range(1, n):
+            found = (found ^ (found >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93) + codes[i : len(codes) - n + 1 + i]
+        return found ^ (found >> np.uint64(32))
+
+    def frequent_from(codes: np.ndarray, n: int) -> np.ndarray:
+        """Whether the ``n`` words from each on, and all shorter runs in them, may be frequent."""
+        if n == 0:
+            return codes != 0
+        shorter = frequent_from(codes, n - 1)
+        found = np.zeros(len(codes), bool)
+        at = np.flatnonzero(shorter[:-1] & shorter[1:] if n > 1 else shorter)
+        at = at[at <= len(codes) - n]
+        found[at] = frequent_in(known[n - 1].value, hashes_of(codes, n)[at])
+        return found
+
+    def candidates(codes: np.ndarray, n: int) -> np.ndarray:
+        shorter = frequent_from(codes, n - 1)
+        at = np.flatnonzero(shorter[:-1] & shorter[1:] if n > 1 else shorter)
+        return hashes_of(codes, n)[at[at <= len(codes) - n]]
+
+    for n in (1, 2, 3):
+        known.append(context.broadcast(frequent_cells(blobs, lambda codes, n=n: candidates(codes, n), least)))
 
     def suffixes_of(codes: np.ndarray) -> np.ndarray:
-        known = (codes != 0) & in_bitmap(known_words.value, codes)
-        follows = np.zeros(len(codes) + MOST_WORDS, bool)  # with the word before it, a frequent pair
-        at = np.flatnonzero(known[:-1] & known[1:])
-        follows[at + 1] = in_bitmap(known_pairs.value, codes[at] ^ (codes[at + 1] >> np.uint64(20)))
-        at = np.flatnonzero(follows[1 : len(codes) + 1] & follows[2 : len(codes) + 2])
-        padded, goes_on = np.append(codes, np.zeros(MOST_WORDS, np.uint64)), np.ones(len(at), bool)
-        found = [codes[at]]
-        for i in range(1, MOST_WORDS):
-            goes_on &= follows[at + i]
+        pairs, triples = frequent_from(codes, 2), np.append(frequent_from(codes, 3), np.zeros(MOST_WORDS, bool))
+        at, padded = np.flatnonzero(pairs), np.append(codes, np.zeros(MOST_WORDS, np.uint64))
+        found, goes_on = [codes[at], codes[at + 1]], np.ones(len(at), bool)
+        for i in range(2, MOST_WORDS):
+            goes_on &= triples[at + i - 2]
             found.append(np.where(goes_on, padded[at + i], np.uint64(0)))
         return np.column_stack(found)
 
-    left = rounds.keep_forever(runs(blobs, suffixes_of, MOST_WORDS), "suffixes")
-    single, double = frequent.select(F.array("code").alias("codes"), "n"), pairs.select(F.array("c1", "c2").alias("codes"), "n")
-    found = [single, double]
-    for prefix in range(3, MOST_WORDS + 1):  # phrases of two words are known
+    left = rounds.keep_forever(suffixes(blobs, suffixes_of), "suffixes")
+    found = [words.where(F.col("n") >= least).select(F.array("code").alias("codes"), "n")]
+    for prefix in range(2, MOST_WORDS + 1):
         names, small = CODES[:prefix], left
         if prefix < MOST_WORDS:
             sizes = left.groupBy(*names).agg(F.count("*").alias("leaves"), F.sum("n").alias("n"))
