@@ -52,8 +52,10 @@ def line_runs(docs: DataFrame, length: int) -> DataFrame:
                 _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
                 starts = np.concatenate([[0], ends])[: len(hashes)]
                 stops = np.minimum(ends[length - 1 :], bounds[i + 1] - bounds[i])
-                found.append((hashes, starts, stops, np.arange(len(hashes)) - first[which] >= length))
-                of.append(np.full(len(hashes), i))
+                filled = np.cumsum([0, *(not x.isspace() and x != b"" for x in lines)])
+                some = filled[length:] > filled[:-length]
+                found.append((hashes[some], starts[some], stops[some], (np.arange(len(hashes)) - first[which] >= length)[some]))
+                of.append(np.full(some.sum(), i))
             hashes, starts, stops, again = (np.concatenate(c) for c in zip(*found, strict=True))
             take = pa.array(np.concatenate(of))
             yield pa.RecordBatch.from_arrays(
@@ -87,13 +89,14 @@ def shared_hashes(docs: DataFrame, runs: DataFrame) -> DataFrame:
     return texts.groupBy("hash").count().where("count > 1").select("hash")
 
 
-def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_lines: int = 2) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_lines: int = 2, least_bytes: int = 60) -> DataFrame:
     """``docs`` without the runs of ``least_lines`` or more lines that stand
     earlier in the corpus.
 
     Columns as in :func:`keep_text_rest`. Lines end at a line feed; a last line
-    without one equals the same line with one. Null text stays null, and single
-    lines are never removed by themselves. A null id comes after all others;
+    without one equals the same line with one. Runs under ``least_bytes`` stay, unless
+    they are a whole document, and so do blank lines by themselves: they are layout,
+    not content. Null text stays null, and single lines are never removed by themselves. A null id comes after all others;
     copies that only such documents share, or only rows with one and the same
     id, all stay.
     """
@@ -103,7 +106,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     found = RoundTables(docs.sparkSession, "line-runs").save(runs.join(repeated.drop("n"), "hash"))
     later = found.where(F.col("again") | F.coalesce(F.col("id") > F.col("first"), F.col("first").isNotNull()))
     later = later.join(shared_hashes(keyed, found), "hash", "left_anti")
-    return keep_text_rest(docs, later.select("id", "text_key", "start", "stop"), id_col, text_col)
+    return keep_text_rest(docs, later.select("id", "text_key", "start", "stop"), id_col, text_col, least_bytes)
 
 
 def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,11 +6,13 @@ coordinates of the signature: each is the smallest value in the set. Documents
 that agree on a whole band of coordinates meet in a bucket and are compared by
 their full sets.
 
-Documents with equal sets are one class and compared once. In each step a few
-classes of a bucket, four times as many as in the step before, are compared with
-all others there that aren't in the same component yet. A big group of copies is
-done after a step or two of linear size; a bucket whose classes don't link ends
-with all of them compared, so no link is passed over.
+Documents with equal sets are one class and compared once. In each step the classes of
+a bucket are compared with one of them, its centre, not with each other. That joins
+most of a group of copies. What isn't linked to the centre can only be linked to a class
+that differs from the centre in the same way: let D be the shingles that only one of a
+class and the centre has. If the D of two classes have nothing in common, the two are
+further apart than the one without a link is from the centre. So the next buckets are
+made of classes with a centre and a shingle of D in common, and no link is passed over.
 """
 
 from __future__ import annotations
@@ -27,8 +29,8 @@ from castbook.llm.common import column_type, table, utf8
 from castbook.operators.components import connected_components
 from castbook.sources.shared import RoundTables
 
-#: Classes of a bucket compared with all others in the first step; then 4 times as many each.
-FIRST_CENTRES = 4
+#: After so many steps, classes that are still in a bucket are all compared with each other.
+MOST_STEPS = 6
 
 
 class WordHashes(dict):
@@ -96,28 +98,56 @@ def signatures(docs: DataFrame, id_col: str, text_col: str, size: int, bands: in
         sign, f"id {column_type(docs, id_col)}, n_shingles long, h1 long, h2 long, bands array<long>")
 
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Of ``pairs`` (a, b), those whose full shingle sets have an intersection of
-    at least ``percent`` hundredths of their union."""
+def differences(one: np.ndarray, centre: np.ndarray, percent: int) -> tuple[bool, np.ndarray, int]:
+    """Whether two sorted sets are linked, shingles that only one of them has, and a number of these.
 
-    def shingles(text: str) -> frozenset:
-        words = text.encode().lower().split()
-        return frozenset(zip(*(words[i:] for i in range(size)), strict=False)) or frozenset([tuple(words)])
+    With d the size of a set's difference from the centre and r = (1 - t) / (1 + t) for a
+    threshold t, sets are linked if their difference is at most r * (sum of their sizes).
+    Let a set have no link to the centre, and x be what its d has beyond that limit. If it is
+    linked to another set that is compared with the centre, the differences of the two
+    share x / (1 + r) shingles or more, and half of (1 - r) * d for the d of the other set. Sets
+    with so much in common share one of their first shingles in any fixed order, up to all
+    but that many and one. Those that the centre lacks come first, since they are rare.
+    Returned are the shingles by which ``one`` can meet any set, and how many of them it
+    takes to meet sets that aren't linked to the centre either.
+    """
+    both = np.intersect1d(one, centre, assume_unique=True)
+    linked = 100 * len(both) >= percent * (len(one) + len(centre) - len(both))
+    found = np.concatenate([np.setdiff1d(one, both, assume_unique=True), np.setdiff1d(centre, both, assume_unique=True)])
+    d, r = len(found), (100 - percent) / (100 + percent)
+    few = d - int(np.ceil(d * (1 - r) / 2 - 1e-6)) + 1
+    if linked:
+        return True, found[:few], few
+    beyond = (d - r * (len(one) + len(centre))) / (1 + r)
+    most = d - max(1, int(np.ceil(beyond - 1e-6))) + 1
+    return False, found[:most], min(few, most)
+
+
+def compared(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """``pairs`` (a, b) with ``linked``, whether the full shingle sets of the two have
+    an intersection of at least ``percent`` hundredths of their union, and what
+    :func:`differences` says of a and the centre b."""
 
     def compare(batches):
-        cached = lru_cache(64)(shingles)
+        hashes = WordHashes()
+
+        @lru_cache(64)
+        def shingles(text: str) -> np.ndarray:
+            words = text.encode().lower().split()
+            return shingle_hashes(np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)), size)
+
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
-                x, y = cached(x), cached(y)
-                both = len(x & y) if 100 * min(len(x), len(y)) >= percent * max(len(x), len(y)) else 0
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+            found = [differences(shingles(x), shingles(y), percent) for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)]
+            if len(hashes) > 1_000_000:
+                hashes.clear()
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:2], pa.array([f[0] for f in found], pa.bool_()), pa.array([f[1].view(np.int64) for f in found], pa.list_(pa.int64())),
+                 pa.array([f[2] for f in found], pa.int32())], names=["a", "b", "linked", "differs", "few"])
 
     kind = column_type(pairs, "a")
     with_b = pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
     with_both = with_b.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-    return with_both.select("a", "b", "text_a", "text_b").mapInArrow(compare, f"a {kind}, b {kind}")
+    return with_both.select("a", "b", "text_a", "text_b").mapInArrow(compare, f"a {kind}, b {kind}, linked boolean, differs array<long>, few int")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
@@ -139,33 +169,42 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = rounds.keep_forever(
         named.groupBy("h1", "h2").agg(F.min("id").alias("class"), F.first("bands").alias("bands")), "classes")
     members = classes.select("class", F.posexplode("bands").alias("band", "bucket"))
-    shared = members.groupBy("band", "bucket").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    members = rounds.keep_forever(members.join(shared, ["band", "bucket"]), "buckets")
+    members = members.select(F.xxhash64("band", "bucket").alias("bucket"), "class", F.lit(True).alias("few"))
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = rounds.keep_forever(members.join(shared, "bucket"), "buckets")
     needed = members.select(F.col("class").alias("id")).distinct()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(needed, "id").dropDuplicates(["id"])
     texts = rounds.keep_forever(texts, "texts")
-    found, centres = None, FIRST_CENTRES
-    while True:
-        state = members.withColumn("of", F.col("class"))
-        if found is not None:
-            state = members.join(found, F.col("class") == F.col("node"), "left").withColumn("of", F.coalesce("component", "class"))
-        state = rounds.save(state.select("band", "bucket", "class", "of"), keep=5)
-        open_buckets = state.groupBy("band", "bucket").agg(F.count("*").alias("n"), F.min("of").alias("low"), F.max("of").alias("high"))
-        open_buckets = open_buckets.where("low <> high").select("band", "bucket", "n")
-        # A bucket with no more classes than centres compares all of them.
-        state = state.join(open_buckets, ["band", "bucket"]).withColumn("centre", F.pmod(F.xxhash64("class"), F.col("n")) < centres)
-        state = rounds.save(state, keep=5)
-        if state.isEmpty():
+    found = None
+    for step in range(MOST_STEPS):
+        # A class that meets many others is probably close to what they are copies of.
+        weight = members.groupBy("class").agg(F.sum("n").alias("weight"))
+        if found is None:
+            weight = weight.withColumn("of", F.col("class"))
+        else:
+            weight = weight.join(found, F.col("class") == F.col("node"), "left").withColumn("of", F.coalesce("component", "class")).drop("node", "component")
+        state = rounds.save(members.drop("n").join(rounds.save(weight, keep=6), "class"), keep=6)
+        centres = state.groupBy("bucket").agg(
+            F.max(F.struct("weight", "class"))["class"].alias("centre"), F.min("of").alias("low"), F.max("of").alias("high"), F.max("few").alias("few"))
+        centres = rounds.save(centres.where("low <> high AND few").select("bucket", "centre"), keep=6)
+        if centres.isEmpty():
             break
-        one = state.where("centre").select("band", "bucket", F.col("class").alias("a"), F.col("of").alias("of_a"))
-        pairs = state.join(one, ["band", "bucket"]).where("of <> of_a AND NOT (centre AND class < a)")
-        pairs = rounds.save(pairs.select(F.least("a", "class").alias("a"), F.greatest("a", "class").alias("b")).distinct(), keep=5)
-        links = similar_pairs(pairs, texts, shingle_words, percent)
+        pairs = state.join(centres, "bucket").where("class <> centre")
+        if step == MOST_STEPS - 1:
+            rest = state.join(centres, "bucket").select("bucket", F.col("class").alias("centre"), F.col("of").alias("of_centre"))
+            pairs = state.join(rest, "bucket").where("of <> of_centre AND class < centre")
+        pairs = rounds.save(pairs.select(F.col("class").alias("a"), F.col("centre").alias("b")).distinct(), keep=6)
+        results = rounds.save(compared(pairs, texts, shingle_words, percent), keep=6)
+        links = results.where("linked").select("a", "b")
         if found is not None:
             links = links.unionByName(found.select(F.col("node").alias("a"), F.col("component").alias("b")))
         found = connected_components(links)
-        members = state.where("NOT centre").select("band", "bucket", "class")
-        centres *= 4
+        if step == MOST_STEPS - 1:
+            break
+        members = results.select(F.col("a").alias("class"), "b", "few", F.posexplode("differs").alias("at", "shingle"))
+        members = members.select(F.xxhash64("b", "shingle").alias("bucket"), "class", (F.col("at") < F.col("few")).alias("few"))
+        shared = members.groupBy("bucket").agg(F.count("*").alias("n"), F.max("few").alias("any")).where("n > 1 AND any").drop("any")
+        members = rounds.save(members.join(shared, "bucket"), keep=6)
     known = classes.select("h1", "h2", "class")
     if found is not None:
         known = known.join(found, F.col("class") == F.col("node"), "left").withColumn("class", F.coalesce("component", "class"))

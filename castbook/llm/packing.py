@@ -19,6 +19,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from castbook.llm.common import column_type, table
 from castbook.sources.shared import new_output_dir
@@ -45,19 +46,30 @@ def encoding(tokenizer_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("vocabulary", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(1)
+def slow_encoder(tokenizer_file: str) -> Tokenizer:
+    return Tokenizer.from_file(tokenizer_file)
+
+
+def token_ids(text: str, tokenizer_file: str) -> np.ndarray:
+    try:
+        return encoding(tokenizer_file).encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # the fast encoder gives up on a million blanks in a row
+        return np.array(slow_encoder(tokenizer_file).encode(text, add_special_tokens=False).ids)
+
+
 def token_pieces(docs: DataFrame, id_col: str, text_col: str, tokenizer_file: str, most_tokens: int) -> DataFrame:
     """(id, piece, start, length, ids_crc32, ids) for each piece of at most
     ``most_tokens`` tokens; only the first of several may be shorter. ``ids``
     holds little-endian unsigned 32-bit numbers and ends with id 0."""
 
     def cut(batches):
-        encode = encoding(tokenizer_file).encode_to_numpy
         for whole in batches:
             for at in range(0, len(whole), 500):
                 batch = whole.slice(at, 500)
                 of, rows = [], []
                 for i, text in enumerate(batch.column(1).to_pylist()):
-                    ids = encode(text or "", allowed_special="all").astype("<u4").tobytes() + END
+                    ids = token_ids(text or "", tokenizer_file).astype("<u4").tobytes() + END
                     n, start, piece = len(ids) // 4, 0, 0
                     stop = n % most_tokens or most_tokens
                     while start < n:

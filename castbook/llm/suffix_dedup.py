@@ -134,13 +134,13 @@ def matched_spans(rows: DataFrame, length: int, keep_first: bool) -> DataFrame:
     def compare(batches):
         held, size = [], 0
         for batch in batches:
+            kinds.append(batch.schema.field(1).type)
             for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if size > BLOCK and row[0] != held[-1][0]:
                     yield solved(held)
                     held, size = [], 0
                 held.append(row)
                 size += len(row[4])
-            kinds.append(batch.schema.field(1).type)
         if held:
             yield solved(held)
 
@@ -156,7 +156,7 @@ def matched_spans(rows: DataFrame, length: int, keep_first: bool) -> DataFrame:
         rows = [held[i] for i in row[cut]]
         start = found[cut] - first[row[cut]] + np.array([r[2] for r in rows], np.int64)
         return pa.RecordBatch.from_arrays(
-            [pa.array([r[1] for r in rows], kinds[-1] if kinds else None), pa.array([r[3] for r in rows], pa.int64()),
+            [pa.array([r[1] for r in rows], kinds[-1]), pa.array([r[3] for r in rows], pa.int64()),
              pa.array(start, pa.int64()), pa.array(start + found[ends] - found[cut] + length, pa.int64())], names=["id", "text_key", "start", "stop"])
 
     ordered = rows.repartition("anchor").sortWithinPartitions("anchor", "id", "start")

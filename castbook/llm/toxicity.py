@@ -31,6 +31,7 @@ LOOK_ALIKES = ("авеікмнорсстухзԁѕјαβεικνορτυχ", "ab
 SUBSTITUTES = ("0134578@$", "oieastbas")
 #: A beginning of a word counts as an entry at these lengths.
 STEMS = (4, 5, 6, 7, 8)
+DENSITY = "__density"
 
 
 def folding() -> dict[int, int]:
@@ -130,7 +131,7 @@ def learn_lexicon(examples: DataFrame, text_col: str = "text", label_col: str =
     # Of entries that begin alike, the shortest counts for all.
     weights = {e: w for e, w in weights.items() if not any(e[:k] in weights for k in range(2, len(e)))}
     lexicon = Lexicon(weights, 0.1)
-    scored = sorted((r.density, r.toxic == 1) for r in with_density(sample, lexicon, "text").select("density", "toxic").collect())
+    scored = sorted((r[0], r.toxic == 1) for r in with_density(sample, lexicon, "text").select(DENSITY, "toxic").collect())
     return Lexicon(weights, best_middle(scored))
 
 
@@ -147,18 +148,18 @@ def best_middle(scored: list[tuple[float, bool]]) -> float:
 
 
 def with_density(docs: DataFrame, lexicon: Lexicon, text_col: str) -> DataFrame:
-    """``docs`` with ``density``, the length-normalised weight; null reads as empty."""
-    docs = docs.drop("density")
+    """``docs`` with DENSITY, the length-normalised weight; null reads as empty."""
+    docs = docs.drop(DENSITY)
     at, letters = docs.columns.index(text_col), folding()
 
     def score(batches):
         automaton = lexicon.automaton()
         for batch in batches:
             found = [density(fold(t or "", letters), automaton) for t in batch.column(at).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.float64())], names=[*batch.schema.names, "density"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.float64())], names=[*batch.schema.names, DENSITY])
 
     schema = ", ".join(f"`{n}` {column_type(docs, n)}" for n in docs.columns)
-    return docs.mapInArrow(score, f"{schema}, density double")
+    return docs.mapInArrow(score, f"{schema}, {DENSITY} double")
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon, text_col: str = "text") -> DataFrame:
@@ -166,7 +167,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, text_col: str = "text") ->
     examples part. It replaces an input column of that name. Null and empty
     texts score 0."""
     scored = with_density(docs.drop("score"), lexicon, text_col)
-    return scored.withColumn("score", F.col("density") / (F.col("density") + F.lit(lexicon.middle * 3 / 7))).drop("density")
+    return scored.withColumn("score", F.col(DENSITY) / (F.col(DENSITY) + F.lit(lexicon.middle * 3 / 7))).drop(DENSITY)
 
 
 def labelled(docs: DataFrame, labels: DataFrame, most: int = 20_000) -> DataFrame:

@@ -130,25 +130,50 @@ def test_runs_of_lines_that_share_a_hash_stay(spark, monkeypatch):
     assert {r.text for r in line_dedup.remove_repeated_lines(rows).collect()} == {"a\nb", "c\nd"}
 
 
-def test_near_duplicates(docs, texts, no_docs):
-    got = near_dedup.near_duplicates(docs, shingle_words=3, percent=85).collect()
-    assert len(got) == docs.count()
+def components(texts, size, percent):
+    """The shingle sets of all texts, and the smallest linked text of each."""
     sets = {}
     for i, text in enumerate(texts):
         words = (text or "").encode().lower().split()
-        sets[i] = set(zip(words, words[1:], words[2:], strict=False)) or ({tuple(words)} if words else set())
+        sets[i] = set(zip(*(words[k:] for k in range(size)), strict=False)) or ({tuple(words)} if words else set())
     group = {i: i for i in sets}
     for a in sets:
         for b in range(a + 1, len(sets)):
-            if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            if group[a] != group[b] and sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 low, high = sorted((group[a], group[b]))
                 group = {i: low if g == high else g for i, g in group.items()}
+    return sets, group
+
+
+def test_near_duplicates(docs, texts, no_docs):
+    got = near_dedup.near_duplicates(docs, shingle_words=3, percent=85).collect()
+    assert len(got) == docs.count()
+    sets, group = components(texts, 3, 85)
     for i, row in by_id(got).items():
         assert (row.n_shingles, row.component_id, row.kept) == (len(sets[i]), group[i], group[i] == i)
     assert [(r.component_id, r.kept) for r in got if r.doc_id is None] == [(None, True)]
     assert near_dedup.near_duplicates(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("most_steps", [6, 1])
+def test_near_copies_of_one_text(spark, monkeypatch, most_steps):
+    """Copies with any number of changes, some of them shared: many are linked to others, but not to most."""
+    monkeypatch.setattr(near_dedup, "MOST_STEPS", most_steps)
+    rng, base, found = random.Random(9), prose("copied", 150).split(), []
+    for _ in range(260):
+        words = list(rng.choice(found)) if found and rng.random() < 0.4 else list(base)
+        for _ in range(rng.randrange(10)):
+            at = rng.randrange(len(words))
+            words[at : at + 1] = rng.choice([[], ["new%d" % rng.randrange(30)], [words[at], "more%d" % rng.randrange(9)]])
+        found.append(words)
+    texts = [" ".join(w) for w in found]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = near_dedup.near_duplicates(docs, shingle_words=3, percent=85).collect()
+    _, group = components(texts, 3, 85)
+    assert len(set(group.values())) > 20
+    assert {r.doc_id: r.component_id for r in got} == group
+
+
 def test_best_fit_respects_every_capacity():
     lengths = np.random.default_rng(1).integers(1, 100, 700)
     for rule in ("norm", "dot"):
