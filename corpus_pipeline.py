@@ -21,6 +21,7 @@ from castbook.llm.toxicity import labelled, learn_lexicon, score_toxicity
 from castbook.sources.shared import new_output_dir
 
 ROW = "__row"
+OTHERS = "__others"
 
 
 def only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -30,28 +31,42 @@ def only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 
 def with_row(docs: DataFrame) -> DataFrame:
     """``docs`` with a number that names id and text together, so that rows
-    without an id, or with a repeated one, are told apart."""
-    return docs.withColumn(ROW, F.xxhash64("doc_id", "text"))
+    without an id, or with a repeated one, are told apart. It has the order of
+    the ids, with missing ones last."""
+    digits = 1 << 48
+    first = F.coalesce(F.col("doc_id").cast("decimal(20,0)"), F.lit(str(1 << 63)).cast("decimal(20,0)"))
+    last = F.pmod(F.xxhash64("text"), F.lit(digits)).cast("decimal(15,0)")
+    return docs.withColumn(ROW, (first * F.lit(digits).cast("decimal(15,0)") + last).cast("decimal(38,0)"))
+
+
+def narrow(docs: DataFrame) -> DataFrame:
+    """doc_id, text and all else in one column, whose names meet no others there."""
+    return docs.select("doc_id", "text", F.struct(*[F.col(c) for c in docs.columns if c not in ("doc_id", "text")]).alias(OTHERS))
+
+
+def widened(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again, after :func:`narrow`."""
+    return found.select("doc_id", "text", f"{OTHERS}.*").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents scored 0.7 or more go; the lexicon is learned from the labels."""
     lexicon = learn_lexicon(labelled(docs, table(spark, sf_dir, "labels")))
-    return score_toxicity(docs, lexicon).where("score < 0.7").select(*docs.columns)
+    return widened(score_toxicity(narrow(docs), lexicon).where("score < 0.7"), docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Later copies of repeated blocks of lines go; a document of which nothing
     is left goes with them."""
-    cut = remove_repeated_lines(docs).where("n_removed < n_bytes OR n_bytes = 0")
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    cut = widened(remove_repeated_lines(narrow(docs)).where("n_removed < n_bytes OR n_bytes = 0"), docs)
+    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by a similarity of 0.8 or more of their five-word
     shingles, the one with the smallest id stays."""
-    found = near_duplicates(docs).where("NOT kept").select("doc_id")
-    return docs.join(found.distinct(), "doc_id", "left_anti").select(*docs.columns)
+    docs = with_row(docs)
+    return only(docs, near_duplicates(docs, id_col=ROW).where("NOT kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
