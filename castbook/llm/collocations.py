@@ -28,8 +28,8 @@ MOST_WORDS = 5
 #: Suffixes that one task builds a subtree of, on average.
 BUDGET = 250_000
 #: Bits of each bitmap of frequent words, pairs or triples, and of one of its parts.
-CELLS = 1 << 28
-PART = 1 << 22
+CELLS = 1 << 26
+PART = 1 << 20
 #: Words, pairs or suffixes counted together before they leave a task.
 TOGETHER = 1_000_000
 CODES = [f"c{i}" for i in range(1, MOST_WORDS + 1)]

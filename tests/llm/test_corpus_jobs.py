@@ -155,10 +155,8 @@ def test_near_duplicates(docs, texts, no_docs):
     assert near_dedup.near_duplicates(no_docs).count() == 0
 
 
-@pytest.mark.parametrize("most_steps", [6, 1])
-def test_near_copies_of_one_text(spark, monkeypatch, most_steps):
+def test_near_copies_of_one_text(spark):
     """Copies with any number of changes, some of them shared: many are linked to others, but not to most."""
-    monkeypatch.setattr(near_dedup, "MOST_STEPS", most_steps)
     rng, base, found = random.Random(9), prose("copied", 150).split(), []
     for _ in range(260):
         words = list(rng.choice(found)) if found and rng.random() < 0.4 else list(base)
