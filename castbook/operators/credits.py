@@ -263,3 +263,7 @@ GROUP BY actor ORDER BY title_count DESC, actor"""
 HEAVY_TITLES_SQL = PARSED_CREDITS_SQL + """
 SELECT title, count(*) AS credit_count, count(*) / (SELECT count(*) FROM credits) AS share
 FROM credits GROUP BY title HAVING count(*) >= 0.01 * (SELECT count(*) FROM credits)"""
+
+
+CREDITS_PER_ACTOR_WITHOUT_MISC_SQL = PARSED_CREDITS_SQL + """
+SELECT actor, count(*) AS credit_count FROM credits WHERE NOT starts_with(file_name, 'misc/') GROUP BY actor"""

@@ -438,3 +438,17 @@ def restartable_actor_counts(spark: SparkSession, tables_dir: str, root: str | N
     """
     root = root or new_output_dir(spark, "restartable-actor-counts")
     return incremental.actor_counts_upsert(spark, _lines(spark, tables_dir), root, max_batches)
+
+
+def withdraw_files(spark: SparkSession, tables_dir: str, prefix: str = "misc/",
+                   counts_root: str | None = None, casts_root: str | None = None) -> DataFrame:
+    """The stored actor counts after all files whose names start with ``prefix`` were taken back out.
+
+    Brings both stores up to date first, and corrects the cast lists too.
+    """
+    counts_root = counts_root or new_output_dir(spark, "actor-counts")
+    casts_root = casts_root or new_output_dir(spark, "cast-lists")
+    actor_counts_upsert(spark, tables_dir, counts_root)
+    cast_lists_upsert(spark, tables_dir, casts_root)
+    incremental.withdraw_from_casts(spark, casts_root, prefix)
+    return incremental.withdraw_from_counts(spark, counts_root, prefix)
