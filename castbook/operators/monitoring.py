@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from castbook.functions import date_in_name, utc_day
@@ -31,6 +31,25 @@ def ingest_quality_by_file(classified: DataFrame) -> DataFrame:
     )
 
 
+def landing_volume_alerts(lines: DataFrame, spreads: float = 4.0) -> DataFrame:
+    """Per UTC day, missing days included: day, line_count, expected_lines, spread and alert.
+
+    ``lines`` has one row per landed line with ``first_landed_at``. What is expected is
+    the median of all days with the same weekday, and the spread is their median
+    distance from it, so that a few odd days don't move the range. ``alert`` is
+    ``low`` or ``high`` beyond ``spreads`` times the spread, else ``normal``.
+    """
+    counts = lines.groupBy(utc_day("first_landed_at").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    days = counts.agg(F.sequence(F.min("day"), F.max("day")).alias("days")).select(F.explode("days").alias("day"))
+    days = days.join(counts, "day", "left").select("day", F.coalesce("n", F.lit(0)).cast("bigint").alias("line_count"), F.weekday("day").alias("weekday"))
+    days = days.withColumn("expected_lines", F.median("line_count").over(Window.partitionBy("weekday")))
+    away = F.abs(F.col("line_count") - F.col("expected_lines"))
+    days = days.withColumn("spread", F.median(away).over(Window.partitionBy("weekday")))
+    beyond = F.col("spread") * spreads
+    alert = F.when(F.col("line_count") < F.col("expected_lines") - beyond, "low").when(F.col("line_count") > F.col("expected_lines") + beyond, "high")
+    return days.select("day", "line_count", "expected_lines", "spread", F.coalesce(alert, F.lit("normal")).alias("alert"))
+
+
 def suspect_files(classified: DataFrame, share: float = 0.5) -> DataFrame:
     """Files whose kept lines mostly have invalid years: likely not credit files.
 
@@ -154,3 +173,16 @@ SELECT v.year, count(*) AS credit_count, CAST(count_if(l.lag_days > 7) AS BIGINT
 FROM valid_credits v JOIN lags l USING (file_name)
 WHERE l.lag_days IS NOT NULL
 GROUP BY v.year"""
+
+
+LANDING_VOLUME_ALERTS_SQL = DISTINCT_LINES_SQL + """,
+counts AS (SELECT CAST(first_landed_at AS DATE) AS day, count(*) AS n FROM lines GROUP BY 1),
+days AS (
+  SELECT CAST(d AS DATE) AS day, coalesce(n, 0) AS line_count, dayofweek(d) AS weekday
+  FROM generate_series((SELECT min(day) FROM counts), (SELECT max(day) FROM counts), INTERVAL 1 DAY) s(d) LEFT JOIN counts ON counts.day = CAST(d AS DATE)
+),
+expected AS (SELECT *, median(line_count) OVER (PARTITION BY weekday) AS expected_lines FROM days),
+spreads AS (SELECT *, median(abs(line_count - expected_lines)) OVER (PARTITION BY weekday) AS spread FROM expected)
+SELECT day, line_count, expected_lines, spread,
+  CASE WHEN line_count < expected_lines - 4 * spread THEN 'low' WHEN line_count > expected_lines + 4 * spread THEN 'high' ELSE 'normal' END AS alert
+FROM spreads"""

@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castbook import tables
-from castbook.operators import approx, casts, credits, graph, impute, leaderboard, monitoring
-from castbook.plans import reports
+from castbook.operators import approx, casts, credits, graph, impute, leaderboard, monitoring, near_titles
+from castbook.plans import release, reports
 from castbook.sources import feed, landed, saved_counts
 from castbook.sources.shared import new_output_dir
-from castbook.streaming import incremental
+from castbook.streaming import incremental, star
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -228,8 +228,7 @@ def cast_by_title_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cast_by_title_semicolon(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cast lists joined by ``"; "`` with no trailing separator, written as text."""
     out = new_output_dir(spark, "cast-semicolon")
-    reports.write_cast_report(cast_by_title(spark, tables_dir), out, "; ", terminated=False, blank_line=False)
-    return reports.read_cast_report(spark, out)
+    return reports.cast_by_title_report(spark, _lines(spark, tables_dir), out, separator="; ", terminated=False, blank_line=False)
 
 
 def cast_size_per_title(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -249,6 +248,11 @@ def title_case_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return casts.title_case_variants(_credits(spark, tables_dir, "title"))
 
 
+def title_near_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of titles that are probably one title misspelt."""
+    return near_titles.title_near_matches(_credits(spark, tables_dir, "title"))
+
+
 def titles_per_script(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct titles and credits per writing system of the title."""
     return casts.titles_per_script(_credits(spark, tables_dir, "title"))
@@ -288,9 +292,19 @@ def report_command(spark: SparkSession, tables_dir: str, report: str = "actor_le
     return reports.run_report(spark, report, source, new_output_dir(spark, report))
 
 
+def nightly_release(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """All three reports published together under ``root``, by default a fresh shared folder."""
+    return release.publish_release(spark, _lines(spark, tables_dir), root or new_output_dir(spark, "nightly-release"))
+
+
 # ---------------------------------------------------------------- monitoring
 
 
+def landing_volume_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which far fewer or far more lines landed than is usual for their weekday."""
+    return monitoring.landing_volume_alerts(landed.distinct_lines(_lines(spark, tables_dir)))
+
+
 def ingest_quality_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.ingest_quality_by_file(landed.classified_lines(_lines(spark, tables_dir)))
 
@@ -452,3 +466,8 @@ def withdraw_files(spark: SparkSession, tables_dir: str, prefix: str = "misc/",
     cast_lists_upsert(spark, tables_dir, casts_root)
     incremental.withdraw_from_casts(spark, casts_root, prefix)
     return incremental.withdraw_from_counts(spark, counts_root, prefix)
+
+
+def credit_star_tables(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Actor, film and credit tables linked by lasting ids at ``root``; returns the credit table."""
+    return star.load_star_tables(spark, _lines(spark, tables_dir), root or new_output_dir(spark, "credit-star"))

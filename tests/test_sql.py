@@ -10,12 +10,17 @@ import duckdb
 import pytest
 
 from castbook.operators import approx, casts, credits, graph, leaderboard, monitoring
-from castbook.plans import jobs
+from castbook.plans import jobs, release
 from castbook.sources import feed, landed, saved_counts
+from castbook.streaming import star
 
 CASES = {
     "scan_landed_lines": (jobs.scan_landed_lines, landed.SCAN_LANDED_LINES_SQL),
     "parse_credits": (jobs.parse_credits, landed.PARSE_CREDITS_SQL),
+    "withdraw_files": (jobs.withdraw_files, credits.CREDITS_PER_ACTOR_WITHOUT_MISC_SQL),
+    "nightly_release": (jobs.nightly_release, release.NIGHTLY_RELEASE_SQL),
+    "credit_star_tables": (jobs.credit_star_tables, star.CREDIT_STAR_TABLES_SQL),
+    "landing_volume_alerts": (jobs.landing_volume_alerts, monitoring.LANDING_VOLUME_ALERTS_SQL),
     "display_names": (jobs.display_names, credits.DISPLAY_NAMES_SQL),
     "credits_per_actor": (jobs.credits_per_actor, credits.CREDITS_PER_ACTOR_SQL),
     "cast_by_title": (jobs.cast_by_title, casts.CAST_BY_TITLE_SQL),
