@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castbook import tables
-from castbook.operators import approx, casts, credits, graph, impute, leaderboard, monitoring, near_titles
+from castbook.operators import approx, casts, credits, graph, impute, leaderboard, monitoring, near_titles, troupes
 from castbook.plans import release, reports
 from castbook.sources import feed, landed, saved_counts
 from castbook.sources.shared import new_output_dir
@@ -404,6 +404,11 @@ def title_cast_overlap_top_k(spark: SparkSession, tables_dir: str, k: int = 100)
     return graph.top_title_pairs(graph.memberships(_credits(spark, tables_dir, "actor", "title")), k)
 
 
+def recurring_troupes(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """The k ensembles of three or more actors who share the most titles."""
+    return troupes.recurring_troupes(graph.memberships(_credits(spark, tables_dir, "actor", "title")), k)
+
+
 def co_star_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.components(graph.memberships(_credits(spark, tables_dir, "actor", "title")))
 
