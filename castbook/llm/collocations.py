@@ -31,7 +31,9 @@ BUDGET = 250_000
 CELLS = 1 << 26
 PART = 1 << 20
 #: Words, pairs or suffixes counted together before they leave a task.
-TOGETHER = 1_000_000
+TOGETHER = 300_000
+#: Bytes of text that are turned into numbers at once.
+BLOCK = 500_000
 CODES = [f"c{i}" for i in range(1, MOST_WORDS + 1)]
 #: Letters A-Z become a-z.
 LOWER = np.array([c + 32 if 65 <= c <= 90 else c for c in range(256)], np.uint8)
@@ -77,7 +79,7 @@ def read_words(docs: DataFrame, text_col: str, lang_col: str, seed: int) -> Data
         for batch in batches:
             data, bounds = utf8(batch.column(0))
             langs, keys = batch.column(1), batch.column(2).to_numpy()
-            for first, last in text_blocks(bounds):
+            for first, last in text_blocks(bounds, BLOCK):
                 low = bounds[first]
                 part = LOWER[data[low : bounds[last]]]
                 codes, starts, ends, of = coded(part, bounds[first : last + 1] - low, keys[first:last], seed)
