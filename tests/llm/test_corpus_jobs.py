@@ -114,7 +114,7 @@ def test_every_repeated_run_of_lines_goes(spark, least):
     rng = random.Random(11)
     texts = ["\n".join(rng.choices(WORDS[:12], k=rng.randrange(12))) + rng.choice(["", "\n"]) for _ in range(60)]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = by_id(line_dedup.remove_repeated_lines(rows, least_lines=least).collect())
+    got = by_id(line_dedup.remove_repeated_lines(rows, least_lines=least, least_bytes=1).collect())
     seen = set()
     for doc, text in enumerate(texts):
         lines = text.splitlines(keepends=True)
