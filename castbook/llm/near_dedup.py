@@ -6,11 +6,16 @@ coordinates of the signature: each is the smallest value in the set. Documents
 that agree on a whole band of coordinates meet in a bucket and are compared by
 their full sets.
 
-Documents with equal sets are one class and compared once. In each step a few
-classes of a bucket, four times as many as in the step before, are compared with
-all others there that aren't in the same component yet. A big group of copies is
-done after a step or two of linear size; a bucket whose classes don't link ends
-with all of them compared, so no link is passed over.
+Documents with equal sets are one class and compared once. At first, each bucket's
+classes are compared with the one that shares most buckets with others: copies
+of a text with a few changes each are linked through it, whatever their number.
+
+What is left in more than one component is compared only where linking is still
+possible. With shingles in order of their frequency, rarest first, two sets that are
+similar enough share one of their first few; how few follows from both sizes. Copies
+that have changed too much to be linked have shingles of their own there, so they meet
+nobody. Classes that share such a shingle are compared in steps, a few of them with all
+others not yet in their component, until all are done: no link is passed over.
 """
 
 from __future__ import annotations
@@ -27,8 +32,12 @@ from castbook.llm.common import column_type, table, utf8
 from castbook.operators.components import connected_components
 from castbook.sources.shared import RoundTables
 
-#: Classes of a bucket compared with all others in the first step; then 4 times as many each.
-FIRST_CENTRES = 4
+#: Classes with a shingle in common that are compared with all others in the first step; then 8 times as many each.
+FIRST_CENTRES = 8
+#: Cells in which shingles are counted to order them. Shingles that share a cell only lose some order.
+CELLS = 1 << 20
+#: Sets are grouped by size; each group's upper end is at most 2 % above its lower one.
+SIZE_GROUPS = np.unique((1.02 ** np.arange(1200)).astype(np.int64))
 
 
 class WordHashes(dict):
@@ -120,6 +129,78 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -
     return with_both.select("a", "b", "text_a", "text_b").mapInArrow(compare, f"a {kind}, b {kind}")
 
 
+def text_shingles(texts: pa.Array, size: int):
+    """The shingle hashes of each text, in turn."""
+    data, bounds = utf8(texts)
+    raw, hashes = data.tobytes(), WordHashes()
+    for i in range(len(texts)):
+        words = raw[bounds[i] : bounds[i + 1]].lower().split()
+        yield shingle_hashes(np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)), size)
+
+
+def shared_rare_shingles(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """(key, side, class) such that any two ``texts`` (id, text) whose sets have an
+    intersection of at least ``percent`` hundredths of their union share a key
+    and have different sides there, or both side 0.
+
+    Such sets of x and y shingles have at least o = percent * (x + y) / (100 + percent)
+    in common, so one of them is among the first x - o + 1 of one and the first
+    y - o + 1 of the other. A key is a shingle with the groups of both sizes; if
+    these differ, the smaller sets are side 1 and the larger ones side 2.
+    """
+
+    def count(batches):
+        total = np.zeros(CELLS, np.int64)
+        for batch in batches:
+            for found in text_shingles(batch.column(0), size):
+                np.add.at(total, (found % np.uint64(CELLS)).astype(np.int64), 1)
+        cells = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], names=["cell", "n"])
+
+    counted = texts.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(CELLS, np.int64)
+    counts[counted["cell"].to_numpy(np.int64)] = counted["n"].to_numpy(np.int64)
+    sent = texts.sparkSession.sparkContext.broadcast(counts)
+
+    def rarest(batches):
+        for batch in batches:
+            of, keys, sides = [], [], []
+            for i, found in enumerate(text_shingles(batch.column(1), size)):
+                n = len(found)
+                often = sent.value[(found % np.uint64(CELLS)).astype(np.int64)]
+                order = np.lexsort((found, often))
+                found, often = found[order], often[order]
+                least, most = -(-percent * n // 100), 100 * n // percent
+                own, low, high = (np.searchsorted(SIZE_GROUPS, [n, least, most], "right") - 1).tolist()
+                for other in range(low, high + 1):
+                    common = -(-percent * (n + max(least, int(SIZE_GROUPS[other]))) // (100 + percent))
+                    first = slice(int(np.searchsorted(often, 2)), n - common + 1)  # a shingle counted once is in no other text
+                    mixed = np.uint64((min(own, other) * len(SIZE_GROUPS) + max(own, other) + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
+                    keys.append((found[first] ^ mixed).view(np.int64))
+                    of.append(np.full(len(keys[-1]), i))
+                    sides.append(np.full(len(keys[-1]), 0 if other == own else 1 if own < other else 2))
+            of, keys, sides = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (of, keys, sides))
+            for start in range(0, len(of), 100_000):
+                part = slice(start, start + 100_000)
+                yield pa.RecordBatch.from_arrays([pa.array(keys[part]), pa.array(sides[part]), batch.column(0).take(pa.array(of[part]))],
+                                                 names=["key", "side", "class"])
+
+    return texts.select("id", "text").mapInArrow(rarest, f"key long, side long, class {column_type(texts, 'id')}")
+
+
+def with_component(members: DataFrame, found: DataFrame) -> DataFrame:
+    """``members`` with the component ``of`` each class: itself if it has no link in ``found``."""
+    return members.join(found, F.col("class") == F.col("node"), "left").withColumn(
+        "of", F.coalesce("component", "class")).drop("node", "component")
+
+
+def in_several_components(members: DataFrame, key: list[str]) -> DataFrame:
+    """(key, n) for keys whose ``members`` are in more than one component and don't all have the same side, 0 excepted."""
+    sizes = members.groupBy(*key).agg(F.count("*").alias("n"), F.min("of").alias("low"), F.max("of").alias("high"),
+                                      F.min("side").alias("one"), F.max("side").alias("other"))
+    return sizes.where("low <> high AND (one = 0 OR one <> other)").select(*key, "n")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
                     percent: int = 80, bands: int = 25, rows: int = 5) -> DataFrame:
     """(id, n_shingles, component_id, kept) for each row of ``docs``.
@@ -138,38 +219,42 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     named = signed.where("id IS NOT NULL AND h1 IS NOT NULL")
     classes = rounds.keep_forever(
         named.groupBy("h1", "h2").agg(F.min("id").alias("class"), F.first("bands").alias("bands")), "classes")
+    bucket = ["band", "bucket"]
     members = classes.select("class", F.posexplode("bands").alias("band", "bucket"))
-    shared = members.groupBy("band", "bucket").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    members = rounds.keep_forever(members.join(shared, ["band", "bucket"]), "buckets")
-    needed = members.select(F.col("class").alias("id")).distinct()
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(needed, "id").dropDuplicates(["id"])
+    shared = rounds.keep_forever(members.groupBy(*bucket).agg(F.count("*").alias("n")).where("n > 1"), "bucket-sizes")
+    members = rounds.keep_forever(members.join(shared, bucket), "buckets")
+    company = members.groupBy("class").agg(F.sum("n").alias("company"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = texts.join(company.select(F.col("class").alias("id")), "id").dropDuplicates(["id"])
     texts = rounds.keep_forever(texts, "texts")
-    found, centres = None, FIRST_CENTRES
+    centres = members.join(company, "class").groupBy(*bucket).agg(F.max(F.struct("company", "class"))["class"].alias("centre"))
+    centres = rounds.save(centres, keep=5)
+    pairs = members.join(centres, bucket).where("class <> centre")
+    pairs = rounds.save(pairs.select(F.least("centre", "class").alias("a"), F.greatest("centre", "class").alias("b")).distinct(), keep=5)
+    found = connected_components(similar_pairs(pairs, texts, shingle_words, percent))
+
+    state = rounds.save(with_component(members.join(centres, bucket).where("class <> centre").select(*bucket, "class", F.lit(0).alias("side")), found), keep=5)
+    apart = rounds.save(in_several_components(state, bucket), keep=5)
+    left = state.join(apart, bucket).select(F.col("class").alias("id")).distinct()
+    left = rounds.keep_forever(texts.join(left, "id"), "texts-left")
+    members = rounds.save(shared_rare_shingles(left, shingle_words, percent), keep=5)
+    few = FIRST_CENTRES
     while True:
-        state = members.withColumn("of", F.col("class"))
-        if found is not None:
-            state = members.join(found, F.col("class") == F.col("node"), "left").withColumn("of", F.coalesce("component", "class"))
-        state = rounds.save(state.select("band", "bucket", "class", "of"), keep=5)
-        open_buckets = state.groupBy("band", "bucket").agg(F.count("*").alias("n"), F.min("of").alias("low"), F.max("of").alias("high"))
-        open_buckets = open_buckets.where("low <> high").select("band", "bucket", "n")
-        # A bucket with no more classes than centres compares all of them.
-        state = state.join(open_buckets, ["band", "bucket"]).withColumn("centre", F.pmod(F.xxhash64("class"), F.col("n")) < centres)
-        state = rounds.save(state, keep=5)
+        state = rounds.save(with_component(members, found), keep=5)
+        apart = rounds.save(in_several_components(state, ["key"]), keep=5)
+        # Where no more classes than centres are left, all are compared.
+        state = rounds.save(state.join(apart, "key").withColumn("centre", F.pmod(F.xxhash64("class"), F.col("n")) < few), keep=5)
         if state.isEmpty():
             break
-        one = state.where("centre").select("band", "bucket", F.col("class").alias("a"), F.col("of").alias("of_a"))
-        pairs = state.join(one, ["band", "bucket"]).where("of <> of_a AND NOT (centre AND class < a)")
+        one = state.where("centre").select("key", F.col("class").alias("a"), F.col("of").alias("of_a"), F.col("side").alias("side_a"))
+        pairs = state.join(one, "key").where("of <> of_a AND (side = 0 OR side <> side_a) AND NOT (centre AND class < a)")
         pairs = rounds.save(pairs.select(F.least("a", "class").alias("a"), F.greatest("a", "class").alias("b")).distinct(), keep=5)
         links = similar_pairs(pairs, texts, shingle_words, percent)
-        if found is not None:
-            links = links.unionByName(found.select(F.col("node").alias("a"), F.col("component").alias("b")))
-        found = connected_components(links)
-        members = state.where("NOT centre").select("band", "bucket", "class")
-        centres *= 4
+        found = connected_components(links.unionByName(found.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+        members = state.where("NOT centre").select("key", "side", "class")
+        few *= 8
     known = classes.select("h1", "h2", "class")
-    if found is not None:
-        known = known.join(found, F.col("class") == F.col("node"), "left").withColumn("class", F.coalesce("component", "class"))
-    known = known.select(F.col("h1").alias("k1"), F.col("h2").alias("k2"), "class")
+    known = with_component(known, found).select(F.col("h1").alias("k1"), F.col("h2").alias("k2"), F.col("of").alias("class"))
     joined = signed.join(known, (F.col("h1") == F.col("k1")) & (F.col("h2") == F.col("k2")) & F.col("id").isNotNull(), "left")
     component = F.coalesce("class", "id")
     return joined.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
