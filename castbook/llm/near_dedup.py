@@ -34,7 +34,8 @@ from castbook.sources.shared import RoundTables
 
 #: Classes with a shingle in common that are compared with all others in the first step; then 8 times as many each.
 FIRST_CENTRES = 8
-#: Cells in which shingles are counted to order them. Shingles that share a cell only lose some order.
+#: Cells in which shingles are counted, to order them and to leave out those that meet no other.
+#: On large data many share a cell: the order is less exact then and fewer are left out, with the same result.
 CELLS = 1 << 20
 #: Sets are grouped by size; each group's upper end is at most 2 % above its lower one.
 SIZE_GROUPS = np.unique((1.02 ** np.arange(1200)).astype(np.int64))
@@ -138,6 +139,12 @@ def text_shingles(texts: pa.Array, size: int):
         yield shingle_hashes(np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)), size)
 
 
+def shingle_cells(shingles: np.ndarray, group: int) -> np.ndarray:
+    """A cell for each shingle in sets of a size group; -1 stands for all sizes."""
+    mixed = (shingles + np.uint64(group + 1)) * np.uint64(0x9E3779B97F4A7C15)
+    return (mixed >> np.uint64(44)).astype(np.int64) + (CELLS if group >= 0 else 0)
+
+
 def shared_rare_shingles(texts: DataFrame, size: int, percent: int) -> DataFrame:
     """(key, side, class) such that any two ``texts`` (id, text) whose sets have an
     intersection of at least ``percent`` hundredths of their union share a key
@@ -150,33 +157,35 @@ def shared_rare_shingles(texts: DataFrame, size: int, percent: int) -> DataFrame
     """
 
     def count(batches):
-        total = np.zeros(CELLS, np.int64)
+        total = np.zeros(2 * CELLS, np.int64)
         for batch in batches:
             for found in text_shingles(batch.column(0), size):
-                np.add.at(total, (found % np.uint64(CELLS)).astype(np.int64), 1)
+                own = int(np.searchsorted(SIZE_GROUPS, len(found), "right")) - 1
+                np.add.at(total, shingle_cells(found, -1), 1)
+                np.add.at(total, shingle_cells(found, own), 1)
         cells = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], names=["cell", "n"])
 
     counted = texts.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(CELLS, np.int64)
+    counts = np.zeros(2 * CELLS, np.int64)
     counts[counted["cell"].to_numpy(np.int64)] = counted["n"].to_numpy(np.int64)
     sent = texts.sparkSession.sparkContext.broadcast(counts)
 
     def rarest(batches):
+        counted_cells = sent.value
         for batch in batches:
             of, keys, sides = [], [], []
             for i, found in enumerate(text_shingles(batch.column(1), size)):
                 n = len(found)
-                often = sent.value[(found % np.uint64(CELLS)).astype(np.int64)]
-                order = np.lexsort((found, often))
-                found, often = found[order], often[order]
+                found = found[np.lexsort((found, counted_cells[shingle_cells(found, -1)]))]
                 least, most = -(-percent * n // 100), 100 * n // percent
                 own, low, high = (np.searchsorted(SIZE_GROUPS, [n, least, most], "right") - 1).tolist()
                 for other in range(low, high + 1):
                     common = -(-percent * (n + max(least, int(SIZE_GROUPS[other]))) // (100 + percent))
-                    first = slice(int(np.searchsorted(often, 2)), n - common + 1)  # a shingle counted once is in no other text
+                    first = found[: n - common + 1]
+                    first = first[counted_cells[shingle_cells(first, other)] > (other == own)]
                     mixed = np.uint64((min(own, other) * len(SIZE_GROUPS) + max(own, other) + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
-                    keys.append((found[first] ^ mixed).view(np.int64))
+                    keys.append((first ^ mixed).view(np.int64))
                     of.append(np.full(len(keys[-1]), i))
                     sides.append(np.full(len(keys[-1]), 0 if other == own else 1 if own < other else 2))
             of, keys, sides = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (of, keys, sides))
