@@ -32,8 +32,8 @@ from castbook.llm.common import column_type, table, utf8
 from castbook.operators.components import connected_components
 from castbook.sources.shared import RoundTables
 
-#: Classes with a shingle in common that are compared with all others in the first step; then 8 times as many each.
-FIRST_CENTRES = 8
+#: Classes with a shingle in common that are compared with all others in the first step; then 32 times as many each.
+FIRST_CENTRES = 64
 #: Cells in which shingles are counted, to order them and to leave out those that meet no other.
 #: On large data many share a cell: the order is less exact then and fewer are left out, with the same result.
 CELLS = 1 << 20
@@ -261,7 +261,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         links = similar_pairs(pairs, texts, shingle_words, percent)
         found = connected_components(links.unionByName(found.select(F.col("node").alias("a"), F.col("component").alias("b"))))
         members = state.where("NOT centre").select("key", "side", "class")
-        few *= 8
+        few *= 32
     known = classes.select("h1", "h2", "class")
     known = with_component(known, found).select(F.col("h1").alias("k1"), F.col("h2").alias("k2"), F.col("of").alias("class"))
     joined = signed.join(known, (F.col("h1") == F.col("k1")) & (F.col("h2") == F.col("k2")) & F.col("id").isNotNull(), "left")
