@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castbook import tables
-from castbook.operators import approx, casts, credits, graph, impute, leaderboard, monitoring, near_titles, troupes
+from castbook.operators import approx, casts, communities, credits, graph, identities, impute, leaderboard, monitoring, near_titles, troupes
 from castbook.plans import release, reports
 from castbook.sources import feed, landed, saved_counts
 from castbook.sources.shared import new_output_dir
@@ -413,6 +413,16 @@ def co_star_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.components(graph.memberships(_credits(spark, tables_dir, "actor", "title")))
 
 
+def co_star_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every actor with a community of actors who mostly work with each other."""
+    return communities.co_star_communities(graph.memberships(_credits(spark, tables_dir, "actor", "title")))
+
+
+def actor_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The person that each actor string of the landed lines and the feed means."""
+    return identities.actor_identities(_combined(spark, tables_dir))
+
+
 def degrees_of_separation(spark: SparkSession, tables_dir: str, source: str = "Barbar, Aldo") -> DataFrame:
     return graph.hops_from(graph.memberships(_credits(spark, tables_dir, "actor", "title")), source)
 
