@@ -336,9 +336,13 @@ def landing_lag_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------ typed feed
 
 
-def current_credit_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The feed merged into a table keyed by row_id, latest load winning."""
-    return _write_table(spark, _current_rows(spark, tables_dir), "current-credit-rows")
+def current_credit_rows(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The feed merged into a table keyed by row_id at ``root``, latest load winning.
+
+    Call again with the same ``root`` to merge only what was loaded since.
+    """
+    root = root or new_output_dir(spark, "current-credit-rows")
+    return incremental.current_rows_upsert(spark, tables.credit_rows(spark, tables_dir), root)
 
 
 def credit_feed_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,12 +1,14 @@
 """Feed history, reconciliation and leaderboard changes on small made-up rows."""
 
 import datetime
+import pathlib
 
 from conftest import landed
 
 from castbook.operators.leaderboard import counts_before, rank_changes
 from castbook.sources.feed import history, reconcile
 from castbook.sources.landed import first_landed_credits
+from castbook.streaming.incremental import current_rows_upsert
 
 
 def test_history_keeps_states_and_names_changes(spark):
@@ -38,3 +40,19 @@ def test_rank_changes_of_the_latest_day(spark):
     counts = counts_before(first_landed_credits(old.union(new).union(again), ["actor"]))
     got = {tuple(r) for r in rank_changes(counts).collect()}
     assert got == {("A", 2, 2, 1, 2), ("B", 1, 3, 2, 1), ("C", 3, 1, 2, 1), ("D", 3, 1, None, 0)}
+
+
+def test_loads_are_merged_one_by_one(spark, out_dir):
+    at = [datetime.datetime(2026, 1, d) for d in range(1, 4)]
+    kind = "row_id long, actor string, title string, year_raw string, loaded_at timestamp"
+    first = [(1, "A", "T", "1", at[0]), (1, "A", "T", "1", at[0]), (2, "B", "T", None, at[1]), (3, "C", "T", "x", at[0])]
+    later = [(1, "A", None, "1", at[2]), (4, "D", "T", "1", at[1])]  # a correction, and one more row of the last moment
+    versions = lambda: len(list((pathlib.Path(root) / "versions").iterdir()))
+    root = f"{out_dir}/current"
+    merge = lambda rows: sorted(tuple(r) for r in current_rows_upsert(spark, spark.createDataFrame(rows, kind), root).collect())
+    assert merge([]) == []
+    assert merge(first) == merge(first) == first[1:]
+    assert versions() == 1
+    # Loads that were merged before need not be there any more.
+    assert merge(later) == merge(first + later) == [later[0], first[2], first[3], later[1]]
+    assert versions() == 2
