@@ -77,8 +77,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces with their token ids in sequences of at most 2048 tokens."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """Pieces with their token ids in sequences of at most 2048 tokens and 64 pieces.
+
+    Room for pieces and attention cost counts a little in the choice of a
+    sequence, so that short pieces spread out instead of filling a few alone."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return pack_documents(docs, tokenizer, most_documents=64, weights=(1.0, 0.1, 0.1))
 
 
 STAGES = [

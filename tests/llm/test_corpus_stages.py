@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from castbook.llm import packing, suffix_dedup
@@ -81,3 +82,10 @@ def test_no_documents(spark, small_tables):
     docs = table(spark, [])
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, small_tables).count() == 0
+
+
+def test_packing_limits_pieces_of_a_sequence(spark):
+    docs = spark.range(300).selectExpr("id AS doc_id", "IF(id % 3 = 0, repeat('long text ', 150), 'hi') AS text")
+    counts = corpus_pipeline.pack(spark, docs, "").groupBy("sequence_id").agg(F.count("*").alias("n"), F.sum("length").alias("tokens")).collect()
+    assert sum(r.n for r in counts) == 300
+    assert max(r.n for r in counts) <= 64 and max(r.tokens for r in counts) <= 2048
