@@ -22,14 +22,16 @@ the lists are expanded only when read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from castbook.functions import display_name, is_int32, parse_int32
 from castbook.operators.casts import expand_sorted_names
 from castbook.operators.leaderboard import top_k
-from castbook.sources.landed import LINE_KEY, credit_fields
+from castbook.sources.landed import CREDIT_FIELDS, LINE_KEY, credit_fields
 from castbook.streaming.store import path_exists
 
 LANDING_SCHEMA = T.StructType(
@@ -52,9 +54,14 @@ def landing_stream(spark: SparkSession, path: str, files_per_batch: int = 1000)
     )
 
 
-def new_credit_lines(stream: DataFrame) -> DataFrame:
-    """Kept credit lines, each line key once: file_name, byte_offset, actor, title, year_raw."""
-    return credit_fields(stream).dropDuplicates(list(LINE_KEY))
+def new_credit_lines(stream: DataFrame, fields: Sequence[str] = CREDIT_FIELDS, kept: Column | None = None) -> DataFrame:
+    """Kept credit lines, each line key once: file_name, byte_offset and ``fields``.
+
+    Only lines for which ``kept`` holds are remembered. A key fixes its line's
+    fields, so choosing lines first gives the same ones.
+    """
+    lines = credit_fields(stream, fields)
+    return (lines if kept is None else lines.where(kept)).dropDuplicates(list(LINE_KEY))
 
 
 class ResultTable:
@@ -108,7 +115,7 @@ def _run(query_df: DataFrame, table: ResultTable, checkpoint: str, mode: str = "
 
 def streaming_actor_counts(spark: SparkSession, source: str, root: str) -> DataFrame:
     """Running credit count per actor; returns the result table after all landed files."""
-    counts = new_credit_lines(landing_stream(spark, source)).groupBy("actor").agg(
+    counts = new_credit_lines(landing_stream(spark, source), ["actor"]).groupBy("actor").agg(
         F.count(F.lit(1)).alias("credit_count")
     )
     table = ResultTable(spark, f"{root}/result", ["actor"])
@@ -124,7 +131,7 @@ def streaming_top_actors(spark: SparkSession, source: str, root: str, k: int = 1
     Each micro-batch therefore costs its own size plus k, not a pass over all
     actors.
     """
-    counts = new_credit_lines(landing_stream(spark, source)).groupBy("actor").agg(
+    counts = new_credit_lines(landing_stream(spark, source), ["actor"]).groupBy("actor").agg(
         F.count(F.lit(1)).alias("credit_count")
     )
     table = ResultTable(spark, f"{root}/counts", ["actor"])
@@ -163,7 +170,7 @@ def streaming_top_actors(spark: SparkSession, source: str, root: str, k: int = 1
 
 def streaming_cast_lists(spark: SparkSession, source: str, root: str) -> DataFrame:
     """Running cast lists; state is one count per (title, display name)."""
-    lines = new_credit_lines(landing_stream(spark, source))
+    lines = new_credit_lines(landing_stream(spark, source), ["actor", "title"])
     named = lines.select("title", display_name("actor").alias("display_name"))
     counts = named.groupBy("title", "display_name").agg(F.count(F.lit(1)).alias("n"))
     table = ResultTable(spark, f"{root}/name-counts", ["title", "display_name"])
@@ -183,13 +190,13 @@ def streaming_credits_per_year(spark: SparkSession, source: str, root: str) -> t
     Returns (counts per year, quarantined lines). The quarantine is a second
     query on the same source that appends each invalid line once to Parquet.
     """
-    lines = new_credit_lines(landing_stream(spark, source))
-    valid = lines.where(is_int32("year_raw")).select(parse_int32("year_raw").alias("year"))
+    valid = new_credit_lines(landing_stream(spark, source), ["year_raw"], is_int32("year_raw"))
+    valid = valid.select(parse_int32("year_raw").alias("year"))
     counts = valid.groupBy("year").agg(F.count(F.lit(1)).alias("credit_count"))
     table = ResultTable(spark, f"{root}/result", ["year"])
     per_year = _run(counts, table, f"{root}/checkpoint")
 
-    bad = new_credit_lines(landing_stream(spark, source)).where(~is_int32("year_raw"))
+    bad = new_credit_lines(landing_stream(spark, source), kept=~is_int32("year_raw"))
     q = (
         bad.writeStream.outputMode("append")
         .format("parquet")

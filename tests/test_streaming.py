@@ -71,3 +71,13 @@ def test_nothing_has_landed_yet(spark, out_dir):
     per_year, bad = landing.streaming_credits_per_year(spark, source, os.path.join(out_dir, "years"))
     assert per_year.columns == ["year", "credit_count"] and per_year.isEmpty() and bad.isEmpty()
     assert landing.streaming_actor_counts(spark, source, os.path.join(out_dir, "actors")).isEmpty()
+
+
+def test_streams_remember_only_the_lines_and_fields_they_use(spark, out_dir):
+    first, _ = deliveries(spark)
+    source = os.path.join(out_dir, "landing")
+    land(first, source, 0)
+    landing.streaming_credits_per_year(spark, source, os.path.join(out_dir, "years"))
+    state = spark.read.format("statestore").load(os.path.join(out_dir, "years", "quarantine-checkpoint"))
+    assert state.count() == 1  # the one line without a valid year
+    assert landing.new_credit_lines(first[0], ["actor"]).columns == ["file_name", "byte_offset", "actor"]
