@@ -52,13 +52,18 @@ def actor_identities(credits: DataFrame) -> DataFrame:
     # The mark alone tells names apart, so "Jr" and "Jr." are one.
     actors = rounds.keep_forever(actors.withColumn("key", F.concat_ws("|", "name", "mark")), "actors")
 
-    films = credits.where("title IS NOT NULL").join(actors.where("name <> ''"), "actor")
-    films = rounds.keep_forever(films.select("key", "name", "mark", "title", F.coalesce("year_raw", F.lit("")).alias("year")).distinct(), "films")
+    # Found among the names first, so that only films of names with a short form in use are compared.
+    names = actors.where("name <> ''").select("key", "name", "mark").distinct()
+    forms = names.select(F.col("key").alias("long"), F.explode(shorter_forms(F.col("name"), F.col("mark"))).alias("name"))
+    forms = forms.join(names.where("mark = ''").select(F.col("key").alias("short"), "name"), "name")
+    forms = rounds.keep_forever(forms.where("short <> long").select("short", "long"), "forms")
+
+    films = credits.where("title IS NOT NULL").join(actors.where("name <> ''").select("actor", "key"), "actor")
+    films = rounds.keep_forever(films.select("key", "title", F.coalesce("year_raw", F.lit("")).alias("year")).distinct(), "films")
     sizes = rounds.keep_forever(films.groupBy("key").agg(F.count("*").alias("films")), "sizes")
     # A film has each short form once, so this join has few rows for each credit, also in a film that names everybody.
-    short = films.where("mark = ''").select(F.col("key").alias("short"), "name", "title", "year")
-    longer = films.select(F.col("key").alias("long"), "title", "year", F.explode(shorter_forms(F.col("name"), F.col("mark"))).alias("name"))
-    shared = short.join(longer, ["name", "title", "year"]).where("short <> long").groupBy("short", "long").agg(F.count("*").alias("shared"))
+    longer = films.withColumnRenamed("key", "long").join(forms, "long")
+    shared = longer.join(films.withColumnRenamed("key", "short"), ["short", "title", "year"]).groupBy("short", "long").agg(F.count("*").alias("shared"))
     shared = shared.where(F.col("shared") >= LEAST_FILMS)
     for side in ("short", "long"):
         shared = shared.join(sizes.select(F.col("key").alias(side), F.col("films").alias(f"{side}_films")), side)
