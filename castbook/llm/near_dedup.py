@@ -166,9 +166,9 @@ def shared_rare_shingles(texts: DataFrame, size: int, percent: int) -> DataFrame
         cells = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], names=["cell", "n"])
 
-    counted = texts.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    counted = texts.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(2 * CELLS, np.int64)
-    counts[counted["cell"].to_numpy(np.int64)] = counted["n"].to_numpy(np.int64)
+    counts[counted["cell"].to_numpy()] = counted["n"].to_numpy()
     sent = texts.sparkSession.sparkContext.broadcast(counts)
 
     def rarest(batches):

@@ -172,6 +172,15 @@ def test_near_copies_of_one_text(spark):
     assert {r.doc_id: r.component_id for r in got} == group
 
 
+def test_shingle_counts_come_without_a_python_object_each(docs, monkeypatch):
+    def fails(df):
+        raise AssertionError("one Python object for each row")
+
+    monkeypatch.setattr(type(docs), "toPandas", fails)
+    rare = near_dedup.shared_rare_shingles(docs.select(F.col("doc_id").alias("id"), "text"), 3, 85)
+    assert rare.columns == ["key", "side", "class"]
+
+
 def test_best_fit_respects_every_capacity():
     lengths = np.random.default_rng(1).integers(1, 100, 700)
     for rule in ("norm", "dot"):
